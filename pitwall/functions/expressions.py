@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 MODERN_POINTS_SCALE = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
 
 # Lap or session time text: minutes (one or more digits), two-digit seconds below 60, milliseconds.
-LAP_TEXT_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TEXT_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 # Local start clock 'HH:mm:ss' with hours 00-23 and minutes, seconds 00-59.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def as_of_timestamp(as_of=None) -> Column:

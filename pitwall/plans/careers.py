@@ -16,8 +16,6 @@ from pitwall.operators.dedupe import unique_results
 from pitwall.operators.ranking import top_k_with_ties
 from pitwall.plans._jobs import reads
 
-pos = F.col("position")
-pts = F.col("points").cast("double")
 
 
 def _with_races(results: DataFrame, races: DataFrame, cols=("year", "date")) -> DataFrame:
@@ -34,9 +32,9 @@ def driver_career_summary(results: DataFrame, races: DataFrame, drivers: DataFra
     """One career line per driver in the drivers table (zeros for drivers without results)."""
     career = (_with_races(results, races).groupBy("driverId")
               .agg(F.count_distinct("raceId").alias("starts"),
-                   F.count_if(pos == 1).alias("wins"),
-                   F.count_if(pos.between(1, 3)).alias("podiums"),
-                   _sum0(pts).alias("total_points"),
+                   F.count_if(F.col("position") == 1).alias("wins"),
+                   F.count_if(F.col("position").between(1, 3)).alias("podiums"),
+                   _sum0(F.col("points").cast("double")).alias("total_points"),
                    F.min("year").alias("first_year"), F.max("year").alias("last_year")))
     people = drivers.select("driverId", full_name(F.col("name")).alias("name"))
     zero = F.lit(0).cast("bigint")
@@ -56,9 +54,9 @@ def constructor_career_summary(results: DataFrame, races: DataFrame,
     career = (_with_races(results, races).groupBy("constructorId")
               .agg(F.count(F.lit(1)).alias("entries"),
                    F.count_distinct("raceId").alias("races"),
-                   F.count_if(pos == 1).alias("wins"),
-                   F.count_if(pos.between(1, 3)).alias("podiums"),
-                   _sum0(pts).alias("total_points"),
+                   F.count_if(F.col("position") == 1).alias("wins"),
+                   F.count_if(F.col("position").between(1, 3)).alias("podiums"),
+                   _sum0(F.col("points").cast("double")).alias("total_points"),
                    F.min("year").alias("first_year"), F.max("year").alias("last_year")))
     zero = F.lit(0).cast("bigint")
     return (constructors.select("constructorId", "name").join(career, "constructorId", "left")
@@ -74,7 +72,7 @@ def constructor_career_summary(results: DataFrame, races: DataFrame,
 def season_driver_totals(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per (year, driverId): points (NULLs ignored, 0 if none), wins and distinct races."""
     return (_with_races(results, races, ("year",)).groupBy("year", "driverId")
-            .agg(_sum0(pts).alias("total_points"), F.count_if(pos == 1).alias("wins"),
+            .agg(_sum0(F.col("points").cast("double")).alias("total_points"), F.count_if(F.col("position") == 1).alias("wins"),
                  F.count_distinct("raceId").alias("races")))
 
 
@@ -96,8 +94,8 @@ def driver_championship_by_id(results: DataFrame, races: DataFrame) -> DataFrame
 def grid_to_finish_gain(results: DataFrame, races: DataFrame) -> DataFrame:
     """Places gained from grid to classified finish, per driver and season."""
     finishes = (_with_races(results, races, ("year",))
-                .where(pos.isNotNull() & (F.col("grid") > 0))
-                .withColumn("gain", F.col("grid") - pos))
+                .where(F.col("position").isNotNull() & (F.col("grid") > 0))
+                .withColumn("gain", F.col("grid") - F.col("position")))
     return (finishes.groupBy("year", "driverId")
             .agg(F.count(F.lit(1)).alias("finishes"),
                  F.sum("gain").cast("bigint").alias("total_gain"),
@@ -129,7 +127,7 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     number among the driver's wins is constant along a streak (gaps and islands).
     """
     starts = (_with_races(results, races, ("date",)).groupBy("driverId", "raceId", "date")
-              .agg(F.max((pos == 1).cast("int")).alias("won")))
+              .agg(F.max((F.col("position") == 1).cast("int")).alias("won")))
     order = Window.partitionBy("driverId").orderBy("date", "raceId")
     numbered = starts.withColumn("start_no", F.row_number().over(order))
     wins = numbered.where(F.col("won") == 1)
@@ -149,18 +147,24 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
                              F.col("wins").cast("bigint").alias("wins"))
 
 
+def _whole_years(start, end):
+    """Whole years from ``start`` to a later ``end`` (anniversaries reached)."""
+    before = (F.month(end) * 100 + F.dayofmonth(end)) < (F.month(start) * 100 + F.dayofmonth(start))
+    return F.year(end) - F.year(start) - F.when(before, 1).otherwise(0)
+
+
 @reads("results", "races", "drivers")
 def driver_age_at_first_win(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     """Age of each winning driver at their first win (days and whole years)."""
-    wins = (unique_results(results).where(pos == 1).select("raceId", "driverId")
+    wins = (unique_results(results).where(F.col("position") == 1).select("raceId", "driverId")
             .join(races.select("raceId", "date"), "raceId")
             .join(drivers.select("driverId", "dob"), "driverId"))
     first = (wins.groupBy("driverId", "dob")
              .agg(F.min(F.struct("date", "raceId")).alias("first")))
     d = F.col("first.date")
     dob = F.col("dob")
-    before_birthday = (F.month(d) * 100 + F.dayofmonth(d)) < (F.month(dob) * 100 + F.dayofmonth(dob))
-    years = F.year(d) - F.year(dob) - F.when(before_birthday, 1).otherwise(0)
+    # Whole years completed, truncated toward zero when the birth date lies after the win.
+    years = F.when(d >= dob, _whole_years(dob, d)).otherwise(-_whole_years(d, dob))
     return first.select(F.col("driverId").alias("driver_id"), d.alias("first_win_date"),
                         F.col("first.raceId").alias("first_win_race"),
                         F.datediff(d, dob).cast("int").alias("age_days"),
@@ -180,8 +184,8 @@ def youngest_winners(results: DataFrame, races: DataFrame, drivers: DataFrame,
 def rescored_champions(results: DataFrame, races: DataFrame) -> DataFrame:
     """Season champions on the modern points scale, beside their actual place in that season."""
     totals = (_with_races(results, races, ("year",)).groupBy("year", "driverId")
-              .agg(F.sum(rescored_points(pos)).cast("bigint").alias("rescored_points"),
-                   _sum0(pts).alias("original_points")))
+              .agg(F.sum(rescored_points(F.col("position"))).cast("bigint").alias("rescored_points"),
+                   _sum0(F.col("points").cast("double")).alias("original_points")))
     season = Window.partitionBy("year")
     ranked = (totals
               .withColumn("best", F.max("rescored_points").over(season))
@@ -199,7 +203,7 @@ DECADES = tuple(range(1950, 2030, 10))
 def podium_counts_by_decade(results: DataFrame, races: DataFrame,
                             constructors: DataFrame) -> DataFrame:
     """Podiums per team with one column per decade (conditional aggregation, one pass)."""
-    podiums = (_with_races(results, races, ("year",)).where(pos.between(1, 3))
+    podiums = (_with_races(results, races, ("year",)).where(F.col("position").between(1, 3))
                .join(constructors.select("constructorId", "name"), "constructorId")
                .withColumn("decade", F.floor(F.col("year") / 10) * 10))
     cols = [F.count_if(F.col("decade") == d).alias(f"d{d}") for d in DECADES]
@@ -216,7 +220,7 @@ def points_rollup_nationality_year(results: DataFrame, races: DataFrame,
     rows = (_with_races(results, races, ("year",))
             .join(drivers.select("driverId", "nationality"), "driverId"))
     rolled = rows.rollup("nationality", "year").agg(
-        _sum0(pts).alias("points"), F.count(F.lit(1)).alias("results"),
+        _sum0(F.col("points").cast("double")).alias("points"), F.count(F.lit(1)).alias("results"),
         F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, "year").when(F.col("gid") == 1, "nationality")
              .otherwise("all"))
@@ -225,7 +229,7 @@ def points_rollup_nationality_year(results: DataFrame, races: DataFrame,
 
 def _driver_dates(results: DataFrame, races: DataFrame) -> DataFrame:
     return (_with_races(results, races).groupBy("year", "driverId", "date")
-            .agg(_sum0(pts).alias("points_on_date"),
+            .agg(_sum0(F.col("points").cast("double")).alias("points_on_date"),
                  F.count_distinct("raceId").alias("races_on_date")))
 
 
@@ -272,7 +276,7 @@ def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFr
 def constructor_points_share(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each team's share of all points scored in a season."""
     team = (_with_races(results, races, ("year",)).groupBy("year", "constructorId")
-            .agg(_sum0(pts).alias("team_points")))
+            .agg(_sum0(F.col("points").cast("double")).alias("team_points")))
     season = F.sum("team_points").over(Window.partitionBy("year"))
     shared = team.withColumn("season_points", season)
     return shared.select("year", F.col("constructorId").alias("constructor_id"), "team_points",
@@ -286,7 +290,7 @@ def dnf_rate_by_constructor(results: DataFrame, races: DataFrame) -> DataFrame:
     """Share of each team's entries per season that were not classified."""
     return (_with_races(results, races, ("year",)).groupBy("year", "constructorId")
             .agg(F.count(F.lit(1)).alias("entries"),
-                 F.count_if(pos.isNull()).alias("not_classified"))
+                 F.count_if(F.col("position").isNull()).alias("not_classified"))
             .select("year", F.col("constructorId").alias("constructor_id"), "entries",
                     "not_classified", (F.col("not_classified") / F.col("entries")).alias("rate")))
 
@@ -295,7 +299,7 @@ def dnf_rate_by_constructor(results: DataFrame, races: DataFrame) -> DataFrame:
 def race_winning_margins(results: DataFrame, races: DataFrame) -> DataFrame:
     """Margin between winner and runner-up total race times, for races where both are unique."""
     def side(p: int):
-        one = pos == p
+        one = F.col("position") == p
         return [F.count_if(one).alias(f"n{p}"),
                 F.count_if(one & F.col("milliseconds").isNotNull()).alias(f"t{p}"),
                 F.max(F.when(one, F.col("milliseconds"))).alias(f"ms{p}"),
@@ -350,3 +354,233 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
                  F.count_if(F.col("order_b") < F.col("order_a")).alias("b_ahead"))
             .select("year", F.col("constructorId").alias("constructor_id"), "driver_a",
                     "driver_b", "races_together", "a_ahead", "b_ahead"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the delivered tables) stating what each job above returns.
+# RR: distinct results with their race's year and date (results of unknown races dropped).
+
+_RR = r"""rr AS (SELECT DISTINCT r.*, ra."year" AS "year", ra."date" AS "date"
+       FROM results r JOIN races ra ON r.raceId = ra.raceId)"""
+
+_FULL_NAME = """struct_extract(d."name", 'forename') || ' ' || struct_extract(d."name", 'surname')"""
+
+DRIVER_CAREER_SUMMARY_SQL = rf"""
+WITH {_RR},
+c AS (SELECT driverId, count(DISTINCT raceId) AS starts,
+             count(*) FILTER (WHERE "position" = 1) AS wins,
+             count(*) FILTER (WHERE "position" BETWEEN 1 AND 3) AS podiums,
+             coalesce(sum(points), 0) AS total_points,
+             min("year") AS first_year, max("year") AS last_year
+      FROM rr GROUP BY driverId)
+SELECT d.driverId AS driver_id, {_FULL_NAME} AS "name",
+       coalesce(c.starts, 0) AS starts, coalesce(c.wins, 0) AS wins,
+       coalesce(c.podiums, 0) AS podiums, CAST(coalesce(c.total_points, 0) AS DOUBLE) AS total_points,
+       c.first_year, c.last_year
+FROM drivers d LEFT JOIN c ON c.driverId = d.driverId
+"""
+
+CONSTRUCTOR_CAREER_SUMMARY_SQL = rf"""
+WITH {_RR},
+c AS (SELECT constructorId, count(*) AS entries, count(DISTINCT raceId) AS races,
+             count(*) FILTER (WHERE "position" = 1) AS wins,
+             count(*) FILTER (WHERE "position" BETWEEN 1 AND 3) AS podiums,
+             coalesce(sum(points), 0) AS total_points,
+             min("year") AS first_year, max("year") AS last_year
+      FROM rr GROUP BY constructorId)
+SELECT t.constructorId AS constructor_id, t."name", coalesce(c.entries, 0) AS entries,
+       coalesce(c.races, 0) AS races, coalesce(c.wins, 0) AS wins,
+       coalesce(c.podiums, 0) AS podiums, CAST(coalesce(c.total_points, 0) AS DOUBLE) AS total_points,
+       c.first_year, c.last_year
+FROM constructors t LEFT JOIN c ON c.constructorId = t.constructorId
+"""
+
+DRIVER_CHAMPIONSHIP_BY_ID_SQL = rf"""
+WITH {_RR},
+t AS (SELECT "year", driverId, CAST(coalesce(sum(points), 0) AS DOUBLE) AS total_points,
+             count(*) FILTER (WHERE "position" = 1) AS wins, count(DISTINCT raceId) AS races
+      FROM rr GROUP BY "year", driverId)
+SELECT "year", driverId AS driver_id, total_points, wins, races,
+       CAST(rank() OVER (PARTITION BY "year" ORDER BY total_points DESC, wins DESC) AS INTEGER) AS "rank"
+FROM t
+"""
+
+GRID_TO_FINISH_GAIN_SQL = rf"""
+WITH {_RR},
+f AS (SELECT "year", driverId, grid - "position" AS gain FROM rr
+      WHERE "position" IS NOT NULL AND grid > 0)
+SELECT "year", driverId AS driver_id, count(*) AS finishes, CAST(sum(gain) AS BIGINT) AS total_gain,
+       avg(gain) AS avg_gain, CAST(max(gain) AS INTEGER) AS best_gain
+FROM f GROUP BY "year", driverId
+"""
+
+DRIVER_TEAM_SPELLS_SQL = r"""
+WITH s AS (SELECT DISTINCT r.driverId, r.constructorId, ra."year"
+           FROM results r JOIN races ra ON r.raceId = ra.raceId),
+i AS (SELECT *, "year" - row_number() OVER (PARTITION BY driverId, constructorId ORDER BY "year") AS g
+      FROM s)
+SELECT driverId AS driver_id, constructorId AS constructor_id, min("year") AS first_year,
+       max("year") AS last_year, CAST(max("year") - min("year") + 1 AS INTEGER) AS seasons
+FROM i GROUP BY driverId, constructorId, g
+"""
+
+WIN_STREAKS_SQL = rf"""
+WITH {_RR},
+s AS (SELECT driverId, raceId, "date", max(CASE WHEN "position" = 1 THEN 1 ELSE 0 END) AS won
+      FROM rr GROUP BY driverId, raceId, "date"),
+g AS (SELECT *, sum(1 - won) OVER (PARTITION BY driverId ORDER BY "date", raceId
+                                   ROWS UNBOUNDED PRECEDING) AS grp FROM s),
+st AS (SELECT driverId, grp, count(*) AS len, min("date") AS sdate, max("date") AS edate
+       FROM g WHERE won = 1 GROUP BY driverId, grp),
+o AS (SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY len DESC, grp) AS rn,
+             sum(len) OVER (PARTITION BY driverId) AS total FROM st)
+SELECT driverId AS driver_id, len AS longest_streak, sdate AS streak_start, edate AS streak_end,
+       CAST(total AS BIGINT) AS wins
+FROM o WHERE rn = 1
+"""
+
+DRIVER_AGE_AT_FIRST_WIN_SQL = r"""
+WITH w AS (SELECT DISTINCT r.driverId, r.raceId, ra."date", d.dob
+           FROM results r JOIN races ra ON r.raceId = ra.raceId
+           JOIN drivers d ON d.driverId = r.driverId WHERE r."position" = 1),
+f AS (SELECT driverId, any_value(dob) AS dob, min("date") AS first_win_date FROM w GROUP BY driverId)
+SELECT f.driverId AS driver_id, f.first_win_date,
+       (SELECT min(raceId) FROM w WHERE w.driverId = f.driverId AND w."date" = f.first_win_date)
+         AS first_win_race,
+       CAST(date_diff('day', f.dob, f.first_win_date) AS INTEGER) AS age_days,
+       CAST(date_sub('year', f.dob, f.first_win_date) AS INTEGER) AS age_years
+FROM f
+"""
+
+YOUNGEST_WINNERS_SQL = r"""
+WITH w AS (SELECT DISTINCT r.driverId, ra."date", d.dob
+           FROM results r JOIN races ra ON r.raceId = ra.raceId
+           JOIN drivers d ON d.driverId = r.driverId WHERE r."position" = 1),
+f AS (SELECT driverId, any_value(dob) AS dob, min("date") AS first_win_date FROM w GROUP BY driverId),
+a AS (SELECT driverId, first_win_date, CAST(date_diff('day', dob, first_win_date) AS INTEGER) AS age_days
+      FROM f WHERE dob IS NOT NULL),
+k AS (SELECT *, CAST(rank() OVER (ORDER BY age_days) AS INTEGER) AS place FROM a)
+SELECT place, driverId AS driver_id, age_days, first_win_date FROM k WHERE place <= 10
+"""
+
+RESCORED_CHAMPIONS_SQL = rf"""
+WITH {_RR},
+t AS (SELECT "year", driverId,
+             CAST(sum(CASE "position" WHEN 1 THEN 25 WHEN 2 THEN 18 WHEN 3 THEN 15 WHEN 4 THEN 12
+                      WHEN 5 THEN 10 WHEN 6 THEN 8 WHEN 7 THEN 6 WHEN 8 THEN 4 WHEN 9 THEN 2
+                      WHEN 10 THEN 1 ELSE 0 END) AS BIGINT) AS rescored_points,
+             CAST(coalesce(sum(points), 0) AS DOUBLE) AS original_points
+      FROM rr GROUP BY "year", driverId),
+k AS (SELECT *, max(rescored_points) OVER (PARTITION BY "year") AS best,
+             CAST(rank() OVER (PARTITION BY "year" ORDER BY original_points DESC) AS INTEGER)
+               AS original_place
+      FROM t)
+SELECT "year", driverId AS driver_id, rescored_points, original_points, original_place
+FROM k WHERE rescored_points = best
+"""
+
+PODIUM_COUNTS_BY_DECADE_SQL = rf"""
+WITH {_RR},
+p AS (SELECT rr.constructorId, c."name", (rr."year" // 10) * 10 AS decade
+      FROM rr JOIN constructors c ON c.constructorId = rr.constructorId
+      WHERE rr."position" BETWEEN 1 AND 3)
+SELECT constructorId AS constructor_id, "name",
+       count(*) FILTER (WHERE decade = 1950) AS d1950, count(*) FILTER (WHERE decade = 1960) AS d1960,
+       count(*) FILTER (WHERE decade = 1970) AS d1970, count(*) FILTER (WHERE decade = 1980) AS d1980,
+       count(*) FILTER (WHERE decade = 1990) AS d1990, count(*) FILTER (WHERE decade = 2000) AS d2000,
+       count(*) FILTER (WHERE decade = 2010) AS d2010, count(*) FILTER (WHERE decade = 2020) AS d2020,
+       count(*) FILTER (WHERE decade BETWEEN 1950 AND 2020) AS total
+FROM p GROUP BY constructorId, "name"
+"""
+
+POINTS_ROLLUP_NATIONALITY_YEAR_SQL = rf"""
+WITH {_RR},
+x AS (SELECT d.nationality, rr."year", rr.points FROM rr JOIN drivers d ON d.driverId = rr.driverId)
+SELECT nationality, "year",
+       CASE grouping(nationality, "year") WHEN 0 THEN 'year' WHEN 1 THEN 'nationality' ELSE 'all' END
+         AS "level",
+       CAST(coalesce(sum(points), 0) AS DOUBLE) AS points, count(*) AS results
+FROM x GROUP BY ROLLUP (nationality, "year")
+"""
+
+CHAMPIONSHIP_RUNNING_TOTALS_SQL = rf"""
+WITH {_RR},
+dd AS (SELECT "year", driverId, "date", CAST(coalesce(sum(points), 0) AS DOUBLE) AS p,
+              count(DISTINCT raceId) AS n
+       FROM rr GROUP BY "year", driverId, "date")
+SELECT a."year", a.driverId AS driver_id, a."date", a.p AS points_on_date,
+       sum(b.p) AS running_points, CAST(sum(b.n) AS BIGINT) AS races_so_far
+FROM dd a JOIN dd b ON a."year" = b."year" AND a.driverId = b.driverId AND b."date" <= a."date"
+GROUP BY a."year", a.driverId, a."date", a.p
+"""
+
+CHAMPIONSHIP_LEADER_BY_ROUND_SQL = rf"""
+WITH {_RR},
+dates AS (SELECT DISTINCT "year", "date" FROM rr),
+tot AS (SELECT d."year", d."date", r.driverId, CAST(coalesce(sum(r.points), 0) AS DOUBLE) AS total
+        FROM dates d JOIN rr r ON r."year" = d."year" AND r."date" <= d."date"
+        GROUP BY d."year", d."date", r.driverId),
+m AS (SELECT *, max(total) OVER (PARTITION BY "year", "date") AS mx FROM tot)
+SELECT "year", "date", driverId AS driver_id, total AS leader_points FROM m WHERE total = mx
+"""
+
+CONSTRUCTOR_POINTS_SHARE_SQL = rf"""
+WITH {_RR},
+t AS (SELECT "year", constructorId, CAST(coalesce(sum(points), 0) AS DOUBLE) AS team_points
+      FROM rr GROUP BY "year", constructorId),
+s AS (SELECT *, sum(team_points) OVER (PARTITION BY "year") AS season_points FROM t)
+SELECT "year", constructorId AS constructor_id, team_points, season_points,
+       CASE WHEN season_points <> 0 THEN team_points / season_points END AS share
+FROM s
+"""
+
+DNF_RATE_BY_CONSTRUCTOR_SQL = rf"""
+WITH {_RR}
+SELECT "year", constructorId AS constructor_id, count(*) AS entries,
+       count(*) FILTER (WHERE "position" IS NULL) AS not_classified,
+       count(*) FILTER (WHERE "position" IS NULL) / count(*) AS rate
+FROM rr GROUP BY "year", constructorId
+"""
+
+RACE_WINNING_MARGINS_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM results),
+w AS (SELECT raceId,
+             count(*) FILTER (WHERE "position" = 1) AS n1,
+             count(*) FILTER (WHERE "position" = 1 AND milliseconds IS NOT NULL) AS t1,
+             max(CASE WHEN "position" = 1 THEN milliseconds END) AS ms1,
+             max(CASE WHEN "position" = 1 THEN driverId END) AS d1,
+             count(*) FILTER (WHERE "position" = 2) AS n2,
+             count(*) FILTER (WHERE "position" = 2 AND milliseconds IS NOT NULL) AS t2,
+             max(CASE WHEN "position" = 2 THEN milliseconds END) AS ms2,
+             max(CASE WHEN "position" = 2 THEN driverId END) AS d2
+      FROM u GROUP BY raceId)
+SELECT w.raceId AS race_id, ra."year", d1 AS winner_id, d2 AS runner_up_id,
+       CAST(ms2 - ms1 AS INTEGER) AS margin_ms
+FROM w LEFT JOIN races ra ON ra.raceId = w.raceId
+WHERE n1 = 1 AND t1 = 1 AND n2 = 1 AND t2 = 1
+"""
+
+SEASON_CALENDAR_SQL = r"""
+SELECT "year", count(*) AS races, count(DISTINCT circuitId) AS circuits,
+       min("date") AS first_date, max("date") AS last_date, max("round") AS max_round
+FROM races GROUP BY "year"
+"""
+
+CIRCUIT_USAGE_SQL = r"""
+SELECT c.circuitId AS circuit_id, c."name", c.country, count(r.raceId) AS races,
+       min(r."year") AS first_year, max(r."year") AS last_year
+FROM circuits c LEFT JOIN races r ON r.circuitId = c.circuitId
+GROUP BY c.circuitId, c."name", c.country
+"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = r"""
+WITH e AS (SELECT raceId, constructorId, driverId, min(positionOrder) AS o
+           FROM (SELECT DISTINCT * FROM results) GROUP BY raceId, constructorId, driverId)
+SELECT ra."year", a.constructorId AS constructor_id, a.driverId AS driver_a, b.driverId AS driver_b,
+       count(DISTINCT a.raceId) AS races_together,
+       count(*) FILTER (WHERE a.o < b.o) AS a_ahead, count(*) FILTER (WHERE b.o < a.o) AS b_ahead
+FROM e a JOIN e b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
+                 AND a.driverId < b.driverId
+JOIN races ra ON ra.raceId = a.raceId
+GROUP BY ra."year", a.constructorId, a.driverId, b.driverId
+"""

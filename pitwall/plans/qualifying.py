@@ -69,3 +69,54 @@ def hat_tricks(results: DataFrame, qualifying: DataFrame, races: DataFrame) -> D
     return (trick.join(races.select("raceId", "year", "date"), "raceId", "left")
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "year", "date"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the delivered tables) stating what each job above returns.
+
+QUALIFYING_GAP_TO_POLE_SQL = r"""
+WITH s AS (SELECT qualifyId, raceId, driverId, unnest([q1, q2, q3]) AS t FROM qualifying),
+p AS (SELECT qualifyId, raceId, driverId,
+             CASE WHEN regexp_full_match(t, '([0-9]+):([0-5][0-9])\.([0-9]{3})')
+             THEN CAST(regexp_extract(t, '^([0-9]+):', 1) AS BIGINT) * 60000
+                + CAST(regexp_extract(t, ':([0-9]{2})\.', 1) AS BIGINT) * 1000
+                + CAST(regexp_extract(t, '\.([0-9]{3})$', 1) AS BIGINT) END AS ms
+      FROM s),
+b AS (SELECT qualifyId, any_value(raceId) AS raceId, any_value(driverId) AS driverId,
+             min(ms) AS best_ms FROM p GROUP BY qualifyId),
+g AS (SELECT *, min(best_ms) OVER (PARTITION BY raceId) AS pole_ms FROM b)
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+       CAST(best_ms AS INTEGER) AS best_ms, CAST(best_ms - pole_ms AS INTEGER) AS gap_ms,
+       100.0 * (best_ms - pole_ms) / pole_ms AS gap_pct
+FROM g
+"""
+
+QUALIFYING_PROGRESSION_SQL = r"""
+SELECT raceId AS race_id, count(*) AS entrants,
+       count(*) FILTER (WHERE q1 IS NOT NULL AND q1 <> '') AS set_time,
+       count(*) FILTER (WHERE q2 IS NOT NULL AND q2 <> '') AS reached_q2,
+       count(*) FILTER (WHERE q3 IS NOT NULL AND q3 <> '') AS reached_q3,
+       min(CASE WHEN "position" = 1 THEN driverId END) AS pole_driver
+FROM qualifying GROUP BY raceId
+"""
+
+QUALIFYING_VS_RESULT_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM results WHERE "position" IS NOT NULL),
+m AS (SELECT ra."year", q."position" AS qp, r."position" AS rp
+      FROM qualifying q JOIN r ON q.raceId = r.raceId AND q.driverId = r.driverId
+      JOIN races ra ON ra.raceId = q.raceId)
+SELECT "year", count(*) AS pairs, count(*) FILTER (WHERE qp = 1 AND rp = 1) AS pole_wins,
+       CASE WHEN count(*) >= 2 AND var_pop(qp) > 0 AND var_pop(rp) > 0 THEN corr(qp, rp) END AS corr
+FROM m GROUP BY "year"
+"""
+
+HAT_TRICKS_SQL = r"""
+WITH t AS (SELECT DISTINCT q.raceId, q.driverId FROM qualifying q
+           WHERE q."position" = 1
+             AND EXISTS (SELECT 1 FROM results r WHERE r.raceId = q.raceId
+                         AND r.driverId = q.driverId AND r."position" = 1)
+             AND EXISTS (SELECT 1 FROM results r WHERE r.raceId = q.raceId
+                         AND r.driverId = q.driverId AND r."rank" = 1))
+SELECT t.raceId AS race_id, t.driverId AS driver_id, ra."year" AS "year", ra."date" AS "date"
+FROM t LEFT JOIN races ra ON ra.raceId = t.raceId
+"""

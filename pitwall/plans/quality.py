@@ -199,3 +199,90 @@ def validate_and_quarantine_results(spark: SparkSession, source_dir: str,
     overwrite_parquet(checked.where(F.col("status") == "rejected").drop("status"),
                       f"{root}/quarantine/results")
     return checked.select(F.col("resultId").alias("result_id"), "status", "reason")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the delivered tables) stating what each job above returns.
+
+DUPLICATE_RESULTS_SQL = r"""
+WITH g AS (SELECT resultId, count(*) AS copies FROM results GROUP BY resultId HAVING count(*) >= 2),
+v AS (SELECT resultId, count(*) AS versions FROM (SELECT DISTINCT * FROM results) GROUP BY resultId)
+SELECT g.resultId AS result_id, g.copies, v.versions = 1 AS identical
+FROM g JOIN v ON g.resultId = v.resultId
+"""
+
+RESULTS_DEDUPLICATED_SQL = r"""
+SELECT DISTINCT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, "number", grid, "position", positionText AS position_text,
+       positionOrder AS position_order, points, laps, "time", milliseconds,
+       fastestLap AS fastest_lap, "rank", fastestLapTime AS fastest_lap_time,
+       fastestLapSpeed AS fastest_lap_speed, statusId AS status_id
+FROM results
+"""
+
+
+def _orphan_sql(name: str, child: str, col: str, parent: str, key: str) -> str:
+    return (f"SELECT '{name}' AS reference, count(*) AS \"rows\", "
+            f"count(*) FILTER (WHERE p.k IS NULL) AS orphans, "
+            f"count(DISTINCT CASE WHEN p.k IS NULL THEN c.{col} END) AS distinct_orphans "
+            f"FROM {child} c LEFT JOIN (SELECT DISTINCT {key} AS k FROM {parent}) p "
+            f"ON c.{col} = p.k")
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(_orphan_sql(*ref) for ref in REFERENCES)
+
+RACE_TIME_PARSE_FAILURES_SQL = r"""
+SELECT raceId AS race_id, "year", "time",
+       CASE WHEN "time" IS NULL THEN 'null' WHEN "time" = '\N' THEN 'marker' ELSE 'invalid' END
+         AS reason
+FROM races
+WHERE "time" IS NULL
+   OR NOT regexp_full_match("time", '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+"""
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for ds in DATASETS.values():
+        for field in ds.struct.fields:
+            col = f'"{field.name}"'
+            empties = (f"count(*) FILTER (WHERE {col} = '')"
+                       if isinstance(field.dataType, StringType) else "CAST(0 AS BIGINT)")
+            parts.append(
+                f"SELECT '{ds.name}' AS table_name, '{field.name}' AS column_name, "
+                f"count(*) AS \"rows\", count(*) FILTER (WHERE {col} IS NULL) AS nulls, "
+                f"{empties} AS empties, "
+                f"count(*) FILTER (WHERE {col} IS NULL) / count(*) AS null_rate FROM {ds.name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+NAMESAKE_DRIVERS_SQL = r"""
+WITH n AS (SELECT driverId,
+                  struct_extract("name", 'forename') || ' ' || struct_extract("name", 'surname') AS full_name
+           FROM drivers)
+SELECT full_name AS "name", count(DISTINCT driverId) AS ids,
+       list_sort(list_distinct(list(driverId))) AS driver_ids
+FROM n WHERE full_name IS NOT NULL GROUP BY full_name HAVING count(DISTINCT driverId) >= 2
+"""
+
+VALIDATE_AND_QUARANTINE_RESULTS_SQL = r"""
+WITH c AS (SELECT r.resultId,
+  CASE WHEN r.resultId IS NULL OR r.raceId IS NULL OR r.driverId IS NULL OR r.constructorId IS NULL
+         THEN 'missing_id'
+       WHEN NOT EXISTS (SELECT 1 FROM races x WHERE x.raceId = r.raceId) THEN 'unknown_race'
+       WHEN NOT EXISTS (SELECT 1 FROM drivers x WHERE x.driverId = r.driverId) THEN 'unknown_driver'
+       WHEN NOT EXISTS (SELECT 1 FROM constructors x WHERE x.constructorId = r.constructorId)
+         THEN 'unknown_constructor'
+       WHEN r.positionOrder IS NULL OR r.positionOrder < 1 THEN 'bad_order' END AS early
+  FROM results r),
+d AS (SELECT resultId,
+             CASE WHEN early IS NOT NULL THEN early
+                  WHEN row_number() OVER (PARTITION BY resultId, early) > 1 THEN 'duplicate' END
+               AS reason
+      FROM c)
+SELECT resultId AS result_id, CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status,
+       reason
+FROM d
+"""
