@@ -58,5 +58,10 @@ def source_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str,
 
 
 def read_processed(spark: SparkSession, processed_root: str, name: str) -> DataFrame:
-    """Read a processed dataset; partition columns are restored from directory names."""
-    return spark.read.parquet(f"{processed_root.rstrip('/')}/{name}")
+    """Read a processed dataset with its declared schema.
+
+    Partition columns are restored from directory names with their declared types (a race id
+    stays BIGINT even when every value would fit an INT), and no footer is read for inference.
+    """
+    ds = dataset(name)
+    return spark.read.schema(ds.processed_schema).parquet(f"{processed_root.rstrip('/')}/{name}")
