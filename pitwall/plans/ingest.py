@@ -82,3 +82,51 @@ ingest_results = _ingest_source_job("results")
 ingest_pit_stops = _ingest_source_job("pit_stops")
 ingest_lap_times = _ingest_source_job("lap_times")
 ingest_qualifying = _ingest_source_job("qualifying")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the delivered tables) for each ingest job's processed rows, with
+# the load time fixed to ``{as_of}`` (fill in with str.format).
+
+INGEST_SQL = {
+    "circuits": r"""
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, "name", "location", country,
+       lat AS latitude, lng AS longitude, alt AS altitude, TIMESTAMP '{as_of}' AS ingestion_date
+FROM circuits""",
+    "races": r"""
+SELECT raceId AS race_id, "year" AS race_year, "round", circuitId AS circuit_id, "name",
+       TIMESTAMP '{as_of}' AS ingestion_date,
+       CASE WHEN regexp_full_match("time", '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN strptime(strftime("date", '%Y-%m-%d') || ' ' || "time", '%Y-%m-%d %H:%M:%S')
+       END AS race_timestamp
+FROM races""",
+    "constructors": r"""
+SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, "name", nationality,
+       TIMESTAMP '{as_of}' AS ingestion_date
+FROM constructors""",
+    "drivers": r"""
+SELECT driverId AS driver_id, driverRef AS driver_ref, "number", code,
+       struct_extract("name", 'forename') || ' ' || struct_extract("name", 'surname') AS "name",
+       dob, nationality, TIMESTAMP '{as_of}' AS ingestion_date
+FROM drivers""",
+    "results": r"""
+SELECT resultId AS result_id, driverId AS driver_id, constructorId AS constructor_id, "number",
+       grid, "position", positionText AS position_text, positionOrder AS position_order, points,
+       laps, "time", milliseconds, fastestLap AS fastest_lap, "rank",
+       fastestLapTime AS fastest_lap_time, fastestLapSpeed AS fastest_lap_speed,
+       TIMESTAMP '{as_of}' AS ingestion_date, raceId AS race_id
+FROM results""",
+    "pit_stops": r"""
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, "time", duration, milliseconds,
+       TIMESTAMP '{as_of}' AS ingestion_date
+FROM pit_stops""",
+    "lap_times": r"""
+SELECT raceId AS race_id, driverId AS driver_id, lap, "position", "time", milliseconds,
+       TIMESTAMP '{as_of}' AS ingestion_date
+FROM lap_times""",
+    "qualifying": r"""
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, "number", "position", q1, q2, q3,
+       TIMESTAMP '{as_of}' AS ingestion_date
+FROM qualifying""",
+}

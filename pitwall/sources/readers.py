@@ -35,7 +35,9 @@ def read_raw(spark: SparkSession, ds: Dataset | str, path: str, fmt: str | None
     fmt = fmt or ds.raw_format
     reader = spark.read.schema(ds.struct)
     if fmt == "csv":
-        reader = reader.option("header", ds.header)
+        # Text is kept byte for byte: no trimming of leading or trailing blanks.
+        reader = (reader.option("header", ds.header).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
         if ds.header:
             reader = reader.option("enforceSchema", False)
         return reader.csv(path)
