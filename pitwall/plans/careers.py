@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import full_name, rescored_points
 from pitwall.operators.dedupe import unique_results
 from pitwall.operators.ranking import top_k_with_ties
+from pitwall.operators.sequences import running_count
 from pitwall.plans._jobs import reads
 
 
@@ -123,20 +124,19 @@ def driver_team_spells(results: DataFrame, races: DataFrame) -> DataFrame:
 def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
     """Longest run of consecutive starts that were all wins, per winning driver.
 
-    Starts are numbered per driver by race date then race id; a win's start number minus its
-    number among the driver's wins is constant along a streak (gaps and islands).
+    Starts are ordered per driver by race date then race id. Every win carries the number of
+    non-winning starts before it; wins sharing that number form one streak. The count is a
+    distributed running count, so a driver with a start in nearly every race is spread over
+    many tasks, and the streaks themselves are plain aggregations.
     """
     starts = (_with_races(results, races, ("date",)).groupBy("driverId", "raceId", "date")
-              .agg(F.max((F.col("position") == 1).cast("int")).alias("won")))
-    order = Window.partitionBy("driverId").orderBy("date", "raceId")
-    numbered = starts.withColumn("start_no", F.row_number().over(order))
-    wins = numbered.where(F.col("won") == 1)
-    win_order = Window.partitionBy("driverId").orderBy("start_no")
-    islands = wins.withColumn("island", F.col("start_no") - F.row_number().over(win_order))
-    streaks = (islands.groupBy("driverId", "island")
-               .agg(F.count(F.lit(1)).alias("length"), F.min("start_no").alias("first_no"),
-                    F.min("date").alias("streak_start"), F.max("date").alias("streak_end")))
-    best = F.max(F.struct(F.col("length"), -F.col("first_no"), F.col("streak_start"),
+              .agg(F.max(F.coalesce(F.col("position") == 1, F.lit(False)).cast("int"))
+                   .alias("won")))
+    numbered = running_count(starts, "driverId", ["date", "raceId"], F.col("won") == 0, "streak")
+    streaks = (numbered.where(F.col("won") == 1).groupBy("driverId", "streak")
+               .agg(F.count(F.lit(1)).alias("length"), F.min("date").alias("streak_start"),
+                    F.max("date").alias("streak_end")))
+    best = F.max(F.struct(F.col("length"), -F.col("streak"), F.col("streak_start"),
                           F.col("streak_end")))
     per_driver = streaks.groupBy("driverId").agg(best.alias("best"),
                                                  F.sum("length").alias("wins"))
