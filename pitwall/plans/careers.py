@@ -356,6 +356,43 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
                     "driver_b", "races_together", "a_ahead", "b_ahead"))
 
 
+
+@reads("results", "races")
+def constructor_reliability_by_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit and team over all seasons: entries, entries not classified and their share.
+
+    Shows circuits that are hard on a team's cars. Results are deduplicated by result id and
+    meet races for the circuit; results of unknown races drop out.
+    """
+    rows = _with_races(results, races, ("circuitId",))
+    return (rows.groupBy("circuitId", "constructorId")
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.count_if(F.col("position").isNull()).alias("not_classified"))
+            .select(F.col("circuitId").alias("circuit_id"),
+                    F.col("constructorId").alias("constructor_id"), "entries", "not_classified",
+                    (F.col("not_classified") / F.col("entries")).alias("rate")))
+
+
+@reads("results", "pit_stops")
+def pit_strategy_outcomes(results: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Per race and number of pit stops: classified finishers, their mean and best places gained.
+
+    A finisher's stop count is the number of distinct stops recorded for the driver in that race
+    (0 when none). Only classified finishes with a grid slot (grid > 0) count; several results of
+    one driver in a race each count.
+    """
+    stops = (pit_stops.groupBy("raceId", "driverId").agg(F.count_distinct("stop").alias("stops")))
+    finishes = (unique_results(results)
+                .where(F.col("position").isNotNull() & (F.col("grid") > 0))
+                .join(stops, ["raceId", "driverId"], "left")
+                .withColumn("stops", F.coalesce("stops", F.lit(0)).cast("int"))
+                .withColumn("gain", F.col("grid") - F.col("position")))
+    return (finishes.groupBy("raceId", "stops")
+            .agg(F.count(F.lit(1)).alias("finishers"), F.avg("gain").alias("avg_gain"),
+                 F.max("gain").cast("int").alias("best_gain"))
+            .select(F.col("raceId").alias("race_id"), "stops", "finishers", "avg_gain",
+                    "best_gain"))
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the delivered tables) stating what each job above returns.
 # RR: distinct results with their race's year and date (results of unknown races dropped).
@@ -584,3 +621,24 @@ FROM e a JOIN e b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
 JOIN races ra ON ra.raceId = a.raceId
 GROUP BY ra."year", a.constructorId, a.driverId, b.driverId
 """
+
+CONSTRUCTOR_RELIABILITY_BY_CIRCUIT_SQL = rf"""
+WITH {_RR}
+SELECT ra.circuitId AS circuit_id, rr.constructorId AS constructor_id, count(*) AS entries,
+       count(*) FILTER (WHERE rr."position" IS NULL) AS not_classified,
+       count(*) FILTER (WHERE rr."position" IS NULL) / count(*) AS rate
+FROM rr JOIN races ra ON ra.raceId = rr.raceId
+GROUP BY ra.circuitId, rr.constructorId
+"""
+
+PIT_STRATEGY_OUTCOMES_SQL = r"""
+WITH s AS (SELECT raceId, driverId, count(DISTINCT stop) AS stops FROM pit_stops
+           GROUP BY raceId, driverId),
+f AS (SELECT r.raceId, CAST(coalesce(s.stops, 0) AS INTEGER) AS stops, r.grid - r."position" AS gain
+      FROM (SELECT DISTINCT * FROM results) r
+      LEFT JOIN s ON s.raceId = r.raceId AND s.driverId = r.driverId
+      WHERE r."position" IS NOT NULL AND r.grid > 0)
+SELECT raceId AS race_id, stops, count(*) AS finishers, avg(gain) AS avg_gain,
+       CAST(max(gain) AS INTEGER) AS best_gain
+FROM f GROUP BY raceId, stops
+"""
