@@ -54,9 +54,10 @@ def race_start_timestamp(date: Column, time: Column) -> Column:
 
 def lap_text_ms(text: Column) -> Column:
     """Milliseconds denoted by 'M:SS.mmm' text as BIGINT; NULL for NULL, empty or other text."""
-    minutes = F.regexp_extract(text, LAP_TEXT_PATTERN, 1).cast("bigint")
-    seconds = F.regexp_extract(text, LAP_TEXT_PATTERN, 2).cast("bigint")
-    millis = F.regexp_extract(text, LAP_TEXT_PATTERN, 3).cast("bigint")
+    # try_cast: an unmatched text yields '' here, which must give NULL, never an error.
+    minutes = F.regexp_extract(text, LAP_TEXT_PATTERN, 1).try_cast("bigint")
+    seconds = F.regexp_extract(text, LAP_TEXT_PATTERN, 2).try_cast("bigint")
+    millis = F.regexp_extract(text, LAP_TEXT_PATTERN, 3).try_cast("bigint")
     return F.when(text.rlike(LAP_TEXT_PATTERN), minutes * 60000 + seconds * 1000 + millis)
 
 
