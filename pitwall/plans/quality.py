@@ -67,13 +67,18 @@ REFERENCES = (
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Per foreign reference: rows, rows with a NULL or unmatched id, distinct unmatched ids.
 
-    Child rows are first reduced to (id, row count) per reference with partial aggregation, so
-    only distinct ids meet the parent keys, however large the child table is.
+    Each child table is reduced once to (its foreign-key columns, row count) with partial
+    aggregation; every reference of that table is answered from this compact frame (the shuffle
+    is shared), so only distinct id combinations meet the parent keys, however large the child.
     """
+    compact = {}
+    for _, child, _, _, _ in REFERENCES:
+        if child not in compact:
+            cols = sorted({c for _, ch, c, _, _ in REFERENCES if ch == child})
+            compact[child] = tables[child].groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     parts = []
     for name, child, col, parent, key in REFERENCES:
-        ids = (tables[child].groupBy(F.col(col).alias("ref"))
-               .agg(F.count(F.lit(1)).alias("n")))
+        ids = compact[child].groupBy(F.col(col).alias("ref")).agg(F.sum("n").alias("n"))
         keys = tables[parent].select(F.col(key).alias("ref")).distinct().withColumn("hit", F.lit(True))
         checked = ids.join(keys, "ref", "left").select(F.lit(name).alias("reference"), "ref", "n", "hit")
         parts.append(checked)
