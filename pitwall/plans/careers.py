@@ -73,7 +73,8 @@ def constructor_career_summary(results: DataFrame, races: DataFrame,
 def season_driver_totals(results: DataFrame, races: DataFrame) -> DataFrame:
     """Per (year, driverId): points (NULLs ignored, 0 if none), wins and distinct races."""
     return (_with_races(results, races, ("year",)).groupBy("year", "driverId")
-            .agg(_sum0(F.col("points").cast("double")).alias("total_points"), F.count_if(F.col("position") == 1).alias("wins"),
+            .agg(_sum0(F.col("points").cast("double")).alias("total_points"),
+                 F.count_if(F.col("position") == 1).alias("wins"),
                  F.count_distinct("raceId").alias("races")))
 
 

@@ -16,8 +16,9 @@ RACE_DRIVER = ["raceId", "driverId"]
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Per race and driver: number of stops, total and fastest stop time, and the stop laps."""
     return (unique_stops(pit_stops).groupBy(*RACE_DRIVER)
-            .agg(F.count(F.lit(1)).alias("stops"), F.sum(F.col("milliseconds")).alias("total_ms"),
-                 F.min(F.col("milliseconds")).alias("fastest_ms"), F.array_sort(F.collect_set("lap")).alias("laps"))
+            .agg(F.count(F.lit(1)).alias("stops"), F.sum("milliseconds").alias("total_ms"),
+                 F.min("milliseconds").alias("fastest_ms"),
+                 F.array_sort(F.collect_set("lap")).alias("laps"))
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "stops", "total_ms", "fastest_ms", "laps"))
 
@@ -35,7 +36,8 @@ def top_fastest_pit_stops(pit_stops: DataFrame, k: int = 10) -> DataFrame:
 def pit_stop_anomalies(pit_stops: DataFrame, factor: float = 2.0) -> DataFrame:
     """Stops longer than ``factor`` times the median stop of the same race."""
     timed = unique_stops(pit_stops).where(F.col("milliseconds").isNotNull())
-    with_median = timed.withColumn("median_ms", F.median(F.col("milliseconds")).over(Window.partitionBy("raceId")))
+    with_median = timed.withColumn("median_ms",
+                                   F.median("milliseconds").over(Window.partitionBy("raceId")))
     return (with_median.where(F.col("milliseconds") > F.lit(factor) * F.col("median_ms"))
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "stop", "lap", "milliseconds", "median_ms"))
@@ -45,9 +47,11 @@ def pit_stop_anomalies(pit_stops: DataFrame, factor: float = 2.0) -> DataFrame:
 def pit_stop_lap_loss(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Time each stop cost: the pit lap against the driver's median lap in that race."""
     timed = unique_laps_by_race(lap_times).where(F.col("milliseconds").isNotNull())
+    median = F.median("milliseconds").over(Window.partitionBy(*RACE_DRIVER))
     laps = timed.select(*RACE_DRIVER, "lap", F.col("milliseconds").alias("lap_ms"),
-                        F.median(F.col("milliseconds")).over(Window.partitionBy(*RACE_DRIVER)).alias("median_ms"))
-    stops = unique_stops(pit_stops).select(*RACE_DRIVER, "stop", "lap", F.col("milliseconds").alias("stop_ms"))
+                        median.alias("median_ms"))
+    stops = unique_stops(pit_stops).select(*RACE_DRIVER, "stop", "lap",
+                                           F.col("milliseconds").alias("stop_ms"))
     return (stops.join(laps, RACE_DRIVER + ["lap"])
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "stop", "lap", "stop_ms", "lap_ms",
