@@ -71,13 +71,14 @@ def build_index(docs: DataFrame, path: str, bucket_keys: int = BUCKET_KEYS) -> D
     folded = rows.select("key", "text", "doc_id").mapInArrow(
         _combine, f"key bigint, text string, keep_id {docs.schema['doc_id'].dataType.simpleString()},"
                   " copies bigint")
-    chained = Window.partitionBy("bucket", "key").orderBy("text_sha256")
+    chained = Window.partitionBy("slot", "key").orderBy("text_sha256")
+    # The join deals the texts to the tasks that own their slots; what follows stays there.
     (folded.withColumn("slot", _slot(depth)).join(directory, "slot")
-     .repartition("bucket")  # the tasks that own the buckets
-     .groupBy("bucket", "key", "text")
+     .groupBy("slot", "bucket", "key", "text")
      .agg(F.max("keep_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-     .select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-     .withColumn("chain", F.row_number().over(chained))
+     .select("slot", "bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id",
+             "group_size")
+     .withColumn("chain", F.row_number().over(chained)).drop("slot")
      .write.parquet(path))
     return spark.read.parquet(path)
 
