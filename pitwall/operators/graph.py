@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.session import checkpoint_root
 
 BROADCAST_MAX_ROWS = 2_000_000
+LABEL_SALTS = 16
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -51,33 +52,33 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     return spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes``: one column ``id``; ``edges``: undirected (src, dst) listed in both directions.
     Each round takes the minimum label over a node and its neighbours, then jumps each label to
-    its own label's label, which shortens long chains geometrically. Returns (id, component).
+    its own label's label, which shortens long chains geometrically. Rounds go on until no label
+    changes. Returns (id, component).
     """
     edges = _cut(edges.select("src", "dst"))
-    state = _RoundState()
-    labels = state.keep(nodes.select("id", F.col("id").alias("label")).distinct())
-    n = labels.count()
-    for _ in range(max_rounds):
-        neigh = (edges.join(_maybe_broadcast(labels, n), edges.src == labels.id)
-                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nlabel")))
-        stepped = (labels.join(neigh, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                           F.col("label").alias("before")))
-        hop = stepped.select(F.col("id").alias("via"), F.col("label").alias("via_label"))
-        jumped = (stepped.join(_maybe_broadcast(hop, n), stepped.label == hop.via, "left")
-                  .select("id", F.least("label", F.coalesce("via_label", "label")).alias("label"),
-                          "before"))
-        jumped = state.keep(jumped)
-        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+    labels = _cut(nodes.select("id", F.col("id").alias("label")).distinct())
+    while True:
+        near = (edges.join(labels, edges["src"] == labels["id"])
+                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("near")))
+        stepped = (labels.join(near, "id", "left")
+                   .select("id", F.least("label", "near").alias("label"), F.col("label").alias("before")))
+        # Most nodes soon share one label. Salts deal its rows to several tasks, and only nodes that
+        # point elsewhere can move others.
+        hops = (stepped.where("id != label")
+                .select(F.col("id").alias("via"), F.col("label").alias("next"),
+                        F.explode(F.sequence(F.lit(0), F.lit(LABEL_SALTS - 1))).alias("salt")))
+        jumped = (stepped.join(hops, (stepped["label"] == hops["via"])
+                               & (F.pmod(F.hash("id"), F.lit(LABEL_SALTS)) == hops["salt"]), "left")
+                  .select("id", F.least("label", "next").alias("label"), "before"))
+        jumped = _cut(jumped)
         labels = jumped.drop("before")
-        if changed == 0:
+        if jumped.where("label != before").isEmpty():
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def bipartite_hops(memberships: DataFrame, node: str, group: str, source, max_rounds: int = 1000) -> DataFrame:
