@@ -33,9 +33,11 @@ def _seeds(words: Words, hashes: np.ndarray, mask: str) -> tuple[np.ndarray, np.
     """The first words of all places where ``mask`` fits into one text, and their hashes."""
     room = np.repeat(words.first[1:], words.counts) - np.arange(len(words))
     places = np.flatnonzero(room >= len(mask))
+    if not len(places):
+        return places, np.zeros(0, np.uint64)
     kept = [i for i, c in enumerate(mask) if c == "1"]
     total = sum(hashes[i:len(hashes) - len(mask) + 1 + i] * odd for i, odd in zip(kept, _ODD))
-    return places, mixed(total)[places] if len(places) else np.zeros(0, np.uint64)
+    return places, mixed(total)[places]
 
 
 @dataclass

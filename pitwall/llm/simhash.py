@@ -9,6 +9,7 @@ verified. Tasks return the links that join separate groups, never all pairs of a
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -136,9 +137,9 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
         # A ball that reaches into another part of the table: the side with the 0 bit visits.
         visits = [F.when(own.bitwiseAND(F.lit(1 << b)) == 0, own + F.lit(1 << b))
                   for b in range(top if radius else 0)]
-        cells.append(F.transform(F.array_compact(F.array(own, *visits)), lambda cell, i=i: F.struct(
-            F.lit(i).alias("segment"), cell.alias("cell"))))
-    rows = prints.select("fingerprint", F.inline(F.concat(*cells)))
+        cells.append(prints.select("fingerprint", F.lit(i).alias("segment"),
+                                   F.explode(F.array_compact(F.array(own, *visits))).alias("cell")))
+    rows = reduce(DataFrame.unionByName, cells)
     blocks = rows.groupBy("segment", "cell").agg(
         F.ceil(F.count("*") / BLOCK_PRINTS).alias("blocks"))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))

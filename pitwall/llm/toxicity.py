@@ -36,8 +36,8 @@ class Training:
     features: int = 2000  # word stems that the classifier may use
     support: float = 0.01  # share of a label's documents that a stem must be in
     lift: float = 4.0  # times that share among the other label's documents
-    rounds: int = 300
-    sparsity: float = 2e-3
+    rounds: int = 2000
+    sparsity: float = 1e-4
 
 
 def _read(texts: pa.Array) -> Words:

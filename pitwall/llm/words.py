@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 ALNUM = np.array([chr(b).isascii() and chr(b).isalnum() or b >= 128 for b in range(256)])
 LETTERS = np.array([chr(b).isascii() and chr(b).isalpha() or b >= 128 for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
