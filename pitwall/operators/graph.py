@@ -3,19 +3,19 @@ PageRank-style scores.
 
 Each round is a few joins and aggregations. The per-round state is checkpointed to the cluster's
 shared checkpoint folder, which cuts the lineage: plans stay small and a lost executor
-recomputes at most one round. Convergence checks are single counts. Per-node state is broadcast into the joins only when its
-row count is below ``BROADCAST_MAX_ROWS``; larger graphs use shuffle joins.
+recomputes at most one round. Rounds go on until nothing changes, and adaptive execution chooses the joins.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.session import checkpoint_root
 
-BROADCAST_MAX_ROWS = 2_000_000
 LABEL_SALTS = 16
 
 
@@ -36,10 +36,6 @@ class _RoundState:
         return _cut(df)
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
-
-
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Undirected edges linking every member of a group to the group's smallest member.
 
@@ -81,7 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels.select("id", F.col("label").alias("component"))
 
 
-def bipartite_hops(memberships: DataFrame, node: str, group: str, source, max_rounds: int = 1000) -> DataFrame:
+def bipartite_hops(memberships: DataFrame, node: str, group: str, source) -> DataFrame:
     """Shortest number of node-to-node links (shared groups) from ``source`` to every reachable
     node, by breadth-first expansion over the node-group membership table.
 
@@ -95,7 +91,7 @@ def bipartite_hops(memberships: DataFrame, node: str, group: str, source, max_ro
                                  .distinct().withColumn("hops", F.lit(0)))
     frontier = visited.select(node)
     seen_groups = spark.createDataFrame([], members.select(group).schema)
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         groups = (members.join(frontier, node).select(group).distinct()
                   .join(seen_groups, group, "left_anti"))
         seen_groups = groups_state.keep(seen_groups.unionByName(groups))
@@ -105,11 +101,10 @@ def bipartite_hops(memberships: DataFrame, node: str, group: str, source, max_ro
         frontier = visited.where(F.col("hops") == hop).select(node)
         if frontier.limit(1).count() == 0:
             return visited
-    raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
 
 
 def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping: float = 0.85,
-                     tol: float = 1e-8, max_rounds: int = 1000) -> DataFrame:
+                     tol: float = 1e-8) -> DataFrame:
     """Stationary scores on the graph where, within each group, every member links to every
     member with a lower ``order`` (one unit of weight per pair and group).
 
@@ -135,11 +130,11 @@ def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping
     n = scores.count()
     scores = state.keep(scores.withColumn("score", F.lit(1.0 / n)))
     try:
-        for _ in range(max_rounds):
+        while True:
             share = scores.select(node, F.when(F.col("out_weight") > 0,
                                                F.col("score") / F.col("out_weight"))
                                   .otherwise(F.lit(0.0)).alias("share"))
-            inflow = (base.join(_maybe_broadcast(share, n), node)
+            inflow = (base.join(share, node)
                       .withColumn("inflow", F.sum("share").over(behind))
                       .groupBy(node).agg(F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("inflow")))
             dangling = scores.where(F.col("out_weight") == 0).agg(
@@ -155,6 +150,5 @@ def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping
             scores = updated.drop("previous")
             if moved == 0:
                 return scores.select(node, "score")
-        raise RuntimeError(f"scores did not converge in {max_rounds} rounds")
     finally:
         base.unpersist()

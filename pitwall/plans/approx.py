@@ -59,6 +59,8 @@ def approx_heavy_hitter_drivers(lap_times: DataFrame, share: float = 0.01) -> Da
 def sampled_lap_times(lap_times: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: every lap row is kept independently with probability ``fraction``.
 
-    The same seed over the same input files yields the same sample; rows are returned as read.
+    A row is drawn by a hash of the seed, its file's name and its place in the file, so the same seed
+    over the same files yields the same sample however the files are split among tasks.
     """
-    return lap_times.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return lap_times.where(F.pmod(draw, F.lit(1 << 53)) < F.lit(fraction) * (1 << 53))

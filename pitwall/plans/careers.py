@@ -249,28 +249,23 @@ def championship_running_totals(results: DataFrame, races: DataFrame) -> DataFra
 def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFrame:
     """The championship leader(s) after each race date of every season.
 
-    Points are never negative, so a driver's total only grows and the leading total on date d
-    is the running maximum of all drivers' totals dated on or before d. A driver's total stays
-    current from the date it was reached until their next race date; leaders are found by an
-    equi-join on (year, total) plus that date range, never by pairing every driver with every
-    date.
+    A driver's total stays current until their next race date, so it is spread over the season's race
+    dates up to then, and the best total of each date leads. Deductions may lower a total. A season
+    has a few dozen dates, which bounds the spread rows of one driver.
     """
-    upto = (Window.partitionBy("year", "driverId").orderBy("date")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = (_driver_dates(results, races)
-              .withColumn("total", F.sum("points_on_date").over(upto))
-              .withColumn("until", F.lead("date").over(
-                  Window.partitionBy("year", "driverId").orderBy("date"))))
-    per_date = totals.groupBy("year", "date").agg(F.max("total").alias("date_max"))
-    leading = per_date.withColumn("leader_points", F.max("date_max").over(
-        Window.partitionBy("year").orderBy("date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    cand = totals.select("year", "driverId", F.col("date").alias("since"), "until",
-                         F.col("total").alias("leader_points"))
-    joined = leading.join(cand, ["year", "leader_points"]).where(
-        (F.col("date") >= F.col("since"))
-        & (F.col("until").isNull() | (F.col("date") < F.col("until"))))
-    return joined.select("year", "date", F.col("driverId").alias("driver_id"), "leader_points")
+    by_driver = Window.partitionBy("year", "driverId").orderBy("date")
+    upto = by_driver.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_dates = _driver_dates(results, races)
+    dates = on_dates.groupBy("year").agg(F.collect_set("date").alias("dates"))
+    totals = on_dates.select("year", "driverId", F.col("date").alias("since"),
+                             F.sum("points_on_date").over(upto).alias("leader_points"),
+                             F.lead("date").over(by_driver).alias("until"))
+    current = totals.join(dates, "year").select(
+        "year", "driverId", "leader_points", F.explode(F.filter("dates", lambda d: (
+            (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until")))))).alias("date"))
+    best = current.groupBy("year", "date").agg(F.max("leader_points").alias("leader_points"))
+    return current.join(best, ["year", "date", "leader_points"]).select(
+        "year", "date", F.col("driverId").alias("driver_id"), "leader_points")
 
 
 @reads("results", "races")

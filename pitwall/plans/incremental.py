@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.upsert import merge_batch, read_table
 from pitwall.plans.quality import RESULT_COLUMNS, snake_results
 from pitwall.session import new_work_dir
-from pitwall.sources import read_source_table
+from pitwall.sources import overwrite_parquet, read_source_table
 
 UNKNOWN_RACE_BATCH = "unknown_race"
 
@@ -23,12 +23,16 @@ def incremental_results_upsert(spark: SparkSession, source_dir: str, target: str
                                years_per_batch: int = 1) -> DataFrame:
     """Load results in year batches (ascending; unknown races last), merging each by result id.
 
+    The incoming rows are stored once, partitioned by year, so each merge reads its own years only.
     Returns the target table after all batches, one row per result id. The list of batch years
     is the only thing brought to the driver (one small value per season).
     """
     target = target or new_work_dir(spark, "results_upsert")
-    rows = results_with_batch(read_source_table(spark, source_dir, "results"),
-                              read_source_table(spark, source_dir, "races"))
+    incoming = new_work_dir(spark, "incoming_results")
+    overwrite_parquet(results_with_batch(read_source_table(spark, source_dir, "results"),
+                                         read_source_table(spark, source_dir, "races")),
+                      incoming, ("batch_year",))
+    rows = spark.read.parquet(incoming)
     years = sorted(r[0] for r in rows.select("batch_year").where(F.col("batch_year").isNotNull())
                    .distinct().collect())
     groups = [years[i:i + years_per_batch] for i in range(0, len(years), years_per_batch)]

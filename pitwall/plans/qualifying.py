@@ -49,13 +49,16 @@ def qualifying_vs_result(qualifying: DataFrame, results: DataFrame, races: DataF
     quali = qualifying.select("raceId", "driverId", F.col("position").alias("grid_pos"))
     pairs = (quali.join(classified, ["raceId", "driverId"])
              .join(races.select("raceId", "year"), "raceId"))
-    corr = F.corr(F.col("grid_pos").cast("double"), F.col("finish").cast("double"))
+    start, finish = F.col("grid_pos").cast("double"), F.col("finish").cast("double")
+    corr = F.try_divide(F.covar_pop(start, finish),  # null without variance
+                        F.stddev_pop(F.when(finish.isNotNull(), start))
+                        * F.stddev_pop(F.when(start.isNotNull(), finish)))
     return (pairs.groupBy("year")
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.count_if((F.col("grid_pos") == 1) & (F.col("finish") == 1)).alias("pole_wins"),
                  corr.alias("corr"))
             .select("year", "pairs", "pole_wins",
-                    F.when(~F.isnan("corr"), F.col("corr")).alias("corr")))
+                    F.when(F.col("pairs") >= 2, F.col("corr")).alias("corr")))
 
 
 @reads("results", "qualifying", "races")

@@ -83,9 +83,12 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
         checked = ids.join(keys, "ref", "left").select(F.lit(name).alias("reference"), "ref", "n", "hit")
         parts.append(checked)
     allrefs = reduce(DataFrame.unionByName, parts)
-    missing = F.col("hit").isNull()
-    return (allrefs.groupBy("reference")
-            .agg(F.sum("n").cast("bigint").alias("rows"),
+    # A reference whose child table is empty still has a row.
+    names = tables[REFERENCES[0][1]].sparkSession.createDataFrame(
+        [(name,) for name, *_ in REFERENCES], "reference string")
+    missing = F.col("hit").isNull() & F.col("n").isNotNull()
+    return (names.join(allrefs, "reference", "left").groupBy("reference")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
                  F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).cast("bigint").alias("orphans"),
                  F.count_if(missing & F.col("ref").isNotNull()).alias("distinct_orphans")))
 
@@ -125,7 +128,7 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         long = wide.select("rows", F.expr(stack))
         parts.append(long.select(F.lit(table).alias("table_name"), "column_name", "rows",
                                  "nulls", "empties",
-                                 (F.col("nulls") / F.col("rows")).alias("null_rate")))
+                                 F.try_divide("nulls", "rows").alias("null_rate")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -184,7 +187,7 @@ def validate_and_quarantine_results(spark: SparkSession, source_dir: str,
                                     out_root: str | None = None, as_of=None) -> DataFrame:
     """Split incoming results into the processed results dataset and a quarantine dataset.
 
-    The classified rows are written once (partitioned by status); the processed dataset and the
+    The classified rows are written once; the processed dataset and the
     quarantine are then derived from that stored copy, so the joins run a single time. Returns
     one row per input row: result id, status and reason.
     """
@@ -196,7 +199,7 @@ def validate_and_quarantine_results(spark: SparkSession, source_dir: str,
               for n in ("results", "races", "drivers", "constructors")}
     classified = classify_results(tables["results"], tables["races"], tables["drivers"],
                                   tables["constructors"])
-    overwrite_parquet(classified, f"{root}/checked", ("status",))
+    overwrite_parquet(classified, f"{root}/checked")
     checked = spark.read.parquet(f"{root}/checked")
     valid = checked.where(F.col("status") == "valid").select(*tables["results"].columns)
     overwrite_parquet(to_processed(valid, RESULTS, as_of), f"{root}/processed/results",

@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Datasets with thousands of partition folders are listed by this many tasks, not one for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
 
 
@@ -23,10 +25,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
-    if master.startswith("local"):
-        # One machine lists its own disk faster than a listing job with a task per folder;
-        # clusters keep Spark's parallel listing for datasets with many partition folders.
-        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

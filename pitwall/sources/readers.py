@@ -20,7 +20,7 @@ class SchemaMismatch(ValueError):
 def _check_parquet_columns(spark: SparkSession, ds: Dataset, path: str) -> None:
     # Only the footer schema is read here; no data is scanned.
     stored = [f.name for f in spark.read.parquet(path).schema.fields]
-    if stored != ds.raw_columns:
+    if sorted(stored) != sorted(ds.raw_columns):
         raise SchemaMismatch(
             f"{ds.name}: stored columns {stored} differ from declared {ds.raw_columns}")
 

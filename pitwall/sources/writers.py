@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 def overwrite_parquet(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the dataset at ``path`` in full.
 
-    With partition keys, rows are hash-partitioned on those keys into the session's shuffle
-    partition count first: every key value lands in exactly one task, so each partition
-    directory gets one file, and the directories are written by all tasks in parallel. Overwrite
-    is static: partitions absent from the new data are removed, whatever the session's
+    With partition keys, rows are rebalanced on those keys first: a key value usually lands in one
+    task and gets one file, and adaptive execution splits a value that is too large for one task.
+    Overwrite is static: partitions absent from the new data are removed, whatever the session's
     partition-overwrite setting says.
     """
     partition_by = list(partition_by)
     if partition_by:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(tasks, *partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
