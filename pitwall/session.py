@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Small shuffles still use every core, which matters when each row group becomes a file.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Datasets with thousands of partition folders are listed by this many tasks, not one for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
