@@ -61,6 +61,24 @@ def qualifying_vs_result(qualifying: DataFrame, results: DataFrame, races: DataF
                     F.when(F.col("pairs") >= 2, F.col("corr")).alias("corr")))
 
 
+@reads("qualifying", "races")
+def qualifying_teammate_gap(qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season and team: the median gap between teammates' best session times.
+
+    Each pair of a team's drivers in one race gives a gap; a team enters a few cars only.
+    """
+    sessions = [lap_text_ms(F.col(q)) for q in ("q1", "q2", "q3")]
+    best = (qualifying.groupBy("raceId", "constructorId", "driverId")
+            .agg(F.min(F.least(*sessions)).alias("ms")).where("ms is not null"))
+    other = best.select("raceId", "constructorId", F.col("driverId").alias("mate"),
+                        F.col("ms").alias("mate_ms"))
+    gaps = best.join(other, ["raceId", "constructorId"]).where("driverId < mate")
+    return (gaps.join(races.select("raceId", "year"), "raceId")
+            .groupBy("year", F.col("constructorId").alias("constructor_id"))
+            .agg(F.count_distinct("raceId").alias("races"), F.count(F.lit(1)).alias("gaps"),
+                 F.median(F.abs(F.col("ms") - F.col("mate_ms"))).alias("median_gap_ms")))
+
+
 @reads("results", "qualifying", "races")
 def hat_tricks(results: DataFrame, qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """Races where one driver took pole, won and set the fastest lap."""
@@ -123,3 +141,16 @@ WITH t AS (SELECT DISTINCT q.raceId, q.driverId FROM qualifying q
 SELECT t.raceId AS race_id, t.driverId AS driver_id, ra."year" AS "year", ra."date" AS "date"
 FROM t LEFT JOIN races ra ON ra.raceId = t.raceId
 """
+
+QUALIFYING_TEAMMATE_GAP_SQL = r"""
+WITH t AS (SELECT raceId, constructorId, driverId, unnest([q1, q2, q3]) AS txt FROM qualifying),
+b AS (SELECT raceId, constructorId, driverId,
+             min(CAST(split_part(txt, ':', 1) AS BIGINT) * 60000
+                 + CAST(replace(split_part(txt, ':', 2), '.', '') AS BIGINT)) AS ms
+      FROM t WHERE regexp_full_match(txt, '[0-9]+:[0-5][0-9]\.[0-9]{3}') GROUP BY ALL)
+SELECT r.year, a.constructorId AS constructor_id, count(DISTINCT a.raceId) AS races,
+       count(*) AS gaps, median(abs(a.ms - b.ms)) AS median_gap_ms
+FROM b a JOIN b ON a.raceId = b.raceId AND a.constructorId = b.constructorId AND a.driverId < b.driverId
+JOIN races r ON r.raceId = a.raceId
+GROUP BY r.year, a.constructorId
+"""

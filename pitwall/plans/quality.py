@@ -107,6 +107,29 @@ def race_time_parse_failures(races: DataFrame) -> DataFrame:
             .select(F.col("raceId").alias("race_id"), "year", "time", reason.alias("reason")))
 
 
+def delivery_changes(old: DataFrame, new: DataFrame, key: str = "resultId") -> DataFrame:
+    """What a new full delivery changes against the old one: rows added, removed and changed.
+
+    Repeated rows count once and null equals null. ``changed_columns`` names the unequal columns in
+    alphabetical order. One join on the key compares all columns.
+    """
+    columns = sorted(c for c in old.columns if c != key)
+
+    def rows(delivery: DataFrame, side: str) -> DataFrame:
+        return delivery.dropDuplicates([key]).select(F.col(key).alias("result_id"),
+                                                     F.struct(*columns).alias(side))
+
+    unequal = F.array_compact(F.array(*[
+        F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in columns]))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.size(unequal) > 0, "changed"))
+    return (rows(old, "old").join(rows(new, "new"), "result_id", "full")
+            .select("result_id", change.alias("change"),
+                    F.when(change == "changed", unequal)
+                    .otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+            .where("change is not null"))
+
+
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL and empty-text counts per column of each table, in schema order.
 
