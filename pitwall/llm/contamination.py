@@ -8,6 +8,7 @@ the words around each hit are compared one by one.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ MASKS = ("11111", "1101011", "11010011", "101001011")
 WINDOW_WORDS = 15
 LEAST_SHARE = 0.8
 BLOCK_CHARS = 16_000_000  # of the test set that one pass over the documents searches for
+HITS_AT_ONCE = 50_000
 _ODD = [np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64)) for k in range(len(MASKS[0]))]
 
 
@@ -65,24 +67,36 @@ class TestSet:
         """The best window of each (text, item) that overlaps enough: text, item, word, share."""
         words = _read(texts)
         hashes = words.hashes()
-        found = [np.zeros((0, 2), dtype=np.int64)]
+        best = (np.zeros(0, np.int64),) * 3 + (np.zeros(0),)
+        for hits in self._hits(words, hashes):
+            found = self._verify(words, hashes, hits)
+            text, item, word, share = (np.concatenate(x) for x in zip(best, found))
+            order = np.lexsort((word, -share, item, text))
+            text, item, word, share = (x[order] for x in (text, item, word, share))
+            first = np.ones(len(text), dtype=bool)
+            first[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
+            best = text[first], item[first], word[first], share[first]
+        return dict(zip(("text", "item", "word", "share"), best))
+
+    def _hits(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """(word of the texts, word of the items) where equal seeds start.
+
+        A passage that many texts and items share has very many hits, so they come in portions.
+        """
         for mask, (bits, values, places) in zip(MASKS, self.seeds):
             at, seeds = _seeds(words, hashes, mask)
             maybe = bits[seeds >> np.uint64(44)]
             at, seeds = at[maybe], seeds[maybe]
             low, high = (np.searchsorted(values, seeds, side=s) for s in ("left", "right"))
-            n = high - low
-            hit = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-            found.append(np.column_stack((np.repeat(at, n), places[hit])))
-        hits = np.unique(np.concatenate(found), axis=0)
-        parts = [self._verify(words, hashes, hits[i:i + 50_000]) for i in range(0, len(hits), 50_000)]
-        text, item, word, share = (np.concatenate(x) for x in zip(*parts)) if parts else ((),) * 4
-        order = np.lexsort((word, -np.asarray(share), item, text))
-        text, item, word, share = (np.asarray(x)[order] for x in (text, item, word, share))
-        best = np.ones(len(text), dtype=bool)
-        best[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
-        return {"text": text[best].astype(np.int64), "item": item[best].astype(np.int64),
-                "word": word[best].astype(np.int64), "share": share[best].astype(float)}
+            at, low, counts = at[high > low], low[high > low], (high - low)[high > low]
+            total, begin = np.cumsum(counts), 0
+            while begin < len(at):
+                before = total[begin] - counts[begin]
+                end = max(begin + 1, int(np.searchsorted(total, before + HITS_AT_ONCE, side="right")))
+                n = counts[begin:end]
+                hit = np.arange(n.sum()) + np.repeat(low[begin:end] - np.cumsum(n) + n, n)
+                yield np.column_stack((np.repeat(at[begin:end], n), places[hit]))
+                begin = end
 
     def _verify(self, words: Words, hashes: np.ndarray, hits: np.ndarray):
         """Compare the words around each hit; keep windows with enough equal words."""

@@ -26,10 +26,24 @@ def _records(records: DataFrame) -> DataFrame:
             .withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)))
 
 
-def _hashed(rows: DataFrame, *parts: str) -> DataFrame:
-    """One hash for each (archive, node), over its ordered parts."""
-    ordered = F.sort_array(F.collect_list(F.struct(*parts)))  # as many as fit one range of offsets
-    return rows.groupBy("archive", "node").agg(F.sha2(F.to_json(ordered), 256).alias("hash"))
+def _leaves(records: DataFrame) -> DataFrame:
+    """One hash for each range of offsets.
+
+    Records without a usable offset may all lie in one range, so their hashes are combined by
+    exclusive or, which starts before the shuffle and needs no list. Each hash covers the offset.
+    """
+    parts = [F.bit_xor(F.xxhash64("offset", "record_id", "digest", "copies", F.lit(lane)))
+             for lane in range(4)]
+    return records.groupBy("archive", "node").agg(
+        F.sha2(F.concat_ws(",", F.count("*"), *parts), 256).alias("hash"))
+
+
+def _parents(nodes: DataFrame) -> DataFrame:
+    """One hash for each ``FANOUT`` neighbouring nodes, over their hashes in order."""
+    children = F.sort_array(F.collect_list(F.struct("node", "hash")))
+    return (nodes.groupBy("archive", F.floor(F.col("node") / FANOUT).alias("parent"))
+            .agg(F.sha2(F.to_json(children), 256).alias("hash"))
+            .withColumnRenamed("parent", "node"))
 
 
 def build_tree(records: DataFrame, levels: int, path: str) -> list[DataFrame]:
@@ -37,9 +51,7 @@ def build_tree(records: DataFrame, levels: int, path: str) -> list[DataFrame]:
     spark = records.sparkSession
     tree = []
     for level in range(levels):
-        nodes = (_hashed(records, "offset", "record_id", "digest", "copies") if not level else
-                 _hashed(tree[-1].select("archive", F.floor(F.col("node") / FANOUT).alias("node"),
-                                         F.col("node").alias("child"), "hash"), "child", "hash"))
+        nodes = _parents(tree[-1]) if level else _leaves(records)
         nodes.write.parquet(f"{path}/level-{level}")
         tree.append(spark.read.parquet(f"{path}/level-{level}"))
     return tree

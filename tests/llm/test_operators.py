@@ -165,6 +165,14 @@ def test_fixity_audit_finds_exactly_the_damage(spark):
     assert fixity.audit_replicas(ours, ours.limit(0)).count() == ours.count()
 
 
+def test_fixity_audit_of_many_records_without_an_offset(spark):
+    rows = [("a", None, i, f"record {i}") for i in range(2000)]  # made-up records
+    columns = "archive string, offset bigint, record_id bigint, payload string"
+    theirs = [(a, o, r, "damaged" if r == 17 else p) for a, o, r, p in rows]
+    found = fixity.audit_replicas(*(spark.createDataFrame(x, columns) for x in (rows, theirs))).collect()
+    assert [(r["record_id"], r["status"]) for r in found] == [(17, "changed")]
+
+
 def test_shards_are_contiguous_balanced_and_gapless(spark, texts):
     rows = shards.document_shards(spark, data_dir("sf0.01")).collect()
     assert {r["doc_id"]: r["size"] for r in rows} == {k: len(t.encode()) + 1 for k, t in texts.items()}
@@ -255,6 +263,17 @@ def test_passages_are_found_despite_substitutions(spark):
     assert next(r for r in found if r["doc_id"] == 3)["word"] == 9
 
 
+def test_a_passage_that_many_texts_and_items_share_is_compared_in_portions(monkeypatch):
+    shared = " ".join(f"s{i}" for i in range(20))
+    tests = contamination.TestSet.build(range(30), [f"{shared} item {i}" for i in range(30)])
+    texts = pa.array([f"start {i} {shared} {shared}" for i in range(20)] + ["nothing of that at all here"])
+    whole = tests.search(texts)
+    assert sorted(zip(whole["text"], whole["item"])) == [(t, i) for t in range(20) for i in range(30)]
+    monkeypatch.setattr(contamination, "HITS_AT_ONCE", 7)
+    parts = tests.search(texts)
+    assert all(np.array_equal(whole[k], parts[k]) for k in whole)
+
+
 def test_a_large_test_set_is_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_CHARS", 40)
     items = [(i, " ".join(f"i{i}w{j}" for j in range(16))) for i in range(6)]
