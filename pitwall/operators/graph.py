@@ -104,17 +104,19 @@ def bipartite_hops(memberships: DataFrame, node: str, group: str, source) -> Dat
 
 
 def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping: float = 0.85,
-                     tol: float = 1e-8) -> DataFrame:
+                     tol: float = 2e-7, steps: int = 5) -> DataFrame:
     """Stationary scores on the graph where, within each group, every member links to every
     member with a lower ``order`` (one unit of weight per pair and group).
 
     The weighted links are never materialized. A node's out-weight is the number of members
     ahead of it in each of its groups, and the score flowing into a member is the sum of
     score/out-weight over the members behind it: both are window sums over the group ordered by
-    ``order``. Dangling nodes (no one ahead anywhere) spread their score evenly.
+    ``order``. Dangling nodes (no one ahead anywhere) spread their score evenly. That adds the same
+    amount to every node, as restarts do, so the steps leave it out and the scores are scaled instead.
 
-    Returns (node, score); iteration stops when no score moves by more than ``tol`` of itself,
-    which leaves each score within about ``tol * damping / (1 - damping)`` of the fixed point.
+    ``steps`` steps run between two checkpoints. Returns (node, score), with a sum of 1. Iteration
+    stops when no score moves by more than ``tol`` of itself between checkpoints, which leaves each
+    score within about that distance of the fixed point.
     """
     from pyspark.sql import Window
 
@@ -124,31 +126,30 @@ def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping
     base = (rows.select(group, order, node).repartition(group)
             .withColumn("ahead", F.count(F.lit(1)).over(ahead))
             .persist(StorageLevel.MEMORY_AND_DISK))
-    state = _RoundState()
-    scores = state.keep(base.groupBy(node).agg(F.sum("ahead").alias("out_weight"))
-                        .withColumn("score", F.lit(None).cast("double")))
-    n = scores.count()
-    scores = state.keep(scores.withColumn("score", F.lit(1.0 / n)))
     try:
+        members = _cut(base.groupBy(node).agg(F.sum("ahead").alias("out_weight")))
+        restart = (1 - damping) / max(members.count(), 1)
+        scores = members.withColumn("score", F.lit(restart / (1 - damping)))
         while True:
-            share = scores.select(node, F.when(F.col("out_weight") > 0,
-                                               F.col("score") / F.col("out_weight"))
-                                  .otherwise(F.lit(0.0)).alias("share"))
-            inflow = (base.join(share, node)
-                      .withColumn("inflow", F.sum("share").over(behind))
-                      .groupBy(node).agg(F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("inflow")))
-            dangling = scores.where(F.col("out_weight") == 0).agg(
-                F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-            updated = state.keep(scores.join(inflow, node, "left").select(
-                node, "out_weight",
-                (F.lit((1 - damping) / n)
-                 + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling / F.lit(n)))
-                .alias("score"),
-                F.col("score").alias("previous")))
-            moved = updated.where(F.abs(F.col("score") - F.col("previous"))
-                                  > F.lit(tol) * F.col("score")).limit(1).count()
-            scores = updated.drop("previous")
-            if moved == 0:
-                return scores.select(node, "score")
+            moved = scores
+            for _ in range(steps):
+                share = moved.select(node, F.coalesce(F.try_divide("score", "out_weight"), F.lit(0.0))
+                                     .alias("share"))
+                inflow = (base.join(share, node).withColumn("inflow", F.sum("share").over(behind))
+                          .groupBy(node).agg(F.sum("inflow").alias("inflow")))
+                moved = members.join(inflow, node, "left").select(
+                    node, "out_weight", (F.coalesce("inflow", F.lit(0.0)) * damping + restart).alias("score"))
+            moved = _cut(moved.join(scores.select(node, F.col("score").alias("previous")), node))
+            change = F.col("score") / F.col("previous")
+            total, dangling, least, most = moved.agg(
+                F.sum("score"), F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("score"))), F.lit(0.0)),
+                F.min(change), F.max(change)).first()
+            if total is None:
+                return moved.select(node, "score")
+            # At the fixed point, what restarts add equals what damping and dangling nodes lose.
+            scale = (1 - damping) / ((1 - damping) * total + damping * dangling)
+            scores = moved.select(node, "out_weight", (F.col("score") * scale).alias("score"))
+            if max(abs(least * scale - 1), abs(most * scale - 1)) <= tol:
+                return moved.select(node, (F.col("score") / total).alias("score"))
     finally:
         base.unpersist()
