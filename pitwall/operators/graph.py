@@ -19,7 +19,7 @@ from pitwall.session import checkpoint_root
 LABEL_SALTS = 16
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize to the shared checkpoint folder (lineage cut)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -33,7 +33,7 @@ class _RoundState:
 
     def keep(self, df: DataFrame) -> DataFrame:
         self.rounds += 1
-        return _cut(df)
+        return cut_lineage(df)
 
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
@@ -56,8 +56,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     its own label's label, which shortens long chains geometrically. Rounds go on until no label
     changes. Returns (id, component).
     """
-    edges = _cut(edges.select("src", "dst"))
-    labels = _cut(nodes.select("id", F.col("id").alias("label")).distinct())
+    edges = cut_lineage(edges.select("src", "dst"))
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")).distinct())
     while True:
         near = (edges.join(labels, edges["src"] == labels["id"])
                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("near")))
@@ -71,7 +71,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = (stepped.join(hops, (stepped["label"] == hops["via"])
                                & (F.pmod(F.hash("id"), F.lit(LABEL_SALTS)) == hops["salt"]), "left")
                   .select("id", F.least("label", "next").alias("label"), "before"))
-        jumped = _cut(jumped)
+        jumped = cut_lineage(jumped)
         labels = jumped.drop("before")
         if jumped.where("label != before").isEmpty():
             return labels.select("id", F.col("label").alias("component"))
@@ -84,7 +84,7 @@ def bipartite_hops(memberships: DataFrame, node: str, group: str, source) -> Dat
     Each round moves the frontier from nodes to their not yet visited groups and on to their not
     yet visited nodes; no node pairs are formed. Returns (node, hops), the source with 0.
     """
-    members = _cut(memberships.select(node, group).distinct())
+    members = cut_lineage(memberships.select(node, group).distinct())
     spark = memberships.sparkSession
     visited_state, groups_state = _RoundState(), _RoundState()
     visited = visited_state.keep(members.where(F.col(node) == F.lit(source)).select(node)
@@ -127,7 +127,7 @@ def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping
             .withColumn("ahead", F.count(F.lit(1)).over(ahead))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        members = _cut(base.groupBy(node).agg(F.sum("ahead").alias("out_weight")))
+        members = cut_lineage(base.groupBy(node).agg(F.sum("ahead").alias("out_weight")))
         restart = (1 - damping) / max(members.count(), 1)
         scores = members.withColumn("score", F.lit(restart / (1 - damping)))
         while True:
@@ -139,7 +139,7 @@ def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping
                           .groupBy(node).agg(F.sum("inflow").alias("inflow")))
                 moved = members.join(inflow, node, "left").select(
                     node, "out_weight", (F.coalesce("inflow", F.lit(0.0)) * damping + restart).alias("score"))
-            moved = _cut(moved.join(scores.select(node, F.col("score").alias("previous")), node))
+            moved = cut_lineage(moved.join(scores.select(node, F.col("score").alias("previous")), node))
             change = F.col("score") / F.col("previous")
             total, dangling, least, most = moved.agg(
                 F.sum("score"), F.coalesce(F.sum(F.when(F.col("out_weight") == 0, F.col("score"))), F.lit(0.0)),
