@@ -14,7 +14,7 @@ import sys
 from pitwall.session import build_session
 
 _MODULES = ("ingest", "reports", "catalog", "refresh", "laps", "pits", "qualifying", "careers",
-            "quality", "approx", "graphs", "learning", "incremental", "racecraft", "documents")
+            "quality", "approx", "graphs", "learning", "incremental", "racecraft", "documents", "ratings")
 
 
 def available_jobs() -> dict:
