@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.sequences import running_count
+
 SYSTEM = "system"
 
 
@@ -17,28 +19,32 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
                         turns_per_part: int = 64) -> DataFrame:
     """Render each dialogue once per speaker.
 
-    Returns (conversation, perspective, part, messages, text, trained_spans). A message has role,
-    name (of users), content and trained. ``trained_spans`` are the [start, end) characters of
+    Returns (conversation, perspective, part, piece, messages, text, trained_spans). A message has
+    role, name (of users), content and trained. ``trained_spans`` are the [start, end) characters of
     ``text`` that bear loss: the content and end mark of the perspective's own turns. Contents are
     rendered verbatim, so a tokenizer should treat marks inside them as ordinary text.
 
-    A long dialogue comes in parts that each cover ``turns_per_part`` turn numbers, which bounds a
-    row however long the dialogue is; the parts in order are the whole dialogue. A turn delivered
-    more than once is rendered once. Turns with the same number follow by speaker and text. Turns
-    without a number come in parts below zero. A null text is empty; a turn with a null speaker is
-    an unnamed user's, and a dialogue without speakers other than the system gives no row. A null
-    conversation is a dialogue of its own. Other input columns are ignored.
+    A long dialogue comes in parts that each cover ``turns_per_part`` turn numbers. Where numbers
+    repeat, a part has several pieces, counted from 0, so no row holds more than ``turns_per_part``
+    turns; the parts and their pieces in order are the whole dialogue. A turn delivered more than
+    once is rendered once. Turns with the same number follow by speaker and text. Turns without a
+    number come first in part -1. A null text is empty; a turn with a null speaker is an unnamed
+    user's, and a dialogue without speakers other than the system gives no row. A null conversation
+    is a dialogue of its own. Other input columns are ignored.
     """
     rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
                         F.col(speaker).alias("speaker"),
                         F.coalesce(F.col(text), F.lit("")).alias("content"))
-    rows = rows.withColumn("part", F.coalesce(
-        F.floor(F.col("turn") / turns_per_part),
-        -1 - F.pmod(F.xxhash64("content"), F.lit(4096)))).distinct()
+    rows = rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1))).distinct()
     speakers = (rows.where(F.col("speaker") != SYSTEM)
                 .select(F.col("conversation").alias("of"), F.col("speaker").alias("perspective"))
                 .distinct())
-    parts = rows.groupBy("conversation", "part").agg(
+    # A struct is never null, so dialogues without an id are counted too.
+    placed = running_count(rows.select(F.struct("conversation", "part").alias("of_part"), "turn", "speaker",
+                                       "content"),
+                           "of_part", ["turn", "speaker", "content"], F.lit(True), "place")
+    parts = placed.groupBy("of_part.conversation", "of_part.part",
+                           F.floor(F.col("place") / turns_per_part).alias("piece")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "content"))).alias("turns"))
 
     def message(t):
@@ -67,7 +73,7 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
                     F.from_json(F.lit("[]"), "array<struct<start:int,end:int>>").alias("spans"))
     return (parts.join(speakers, parts["conversation"].eqNullSafe(speakers["of"]))
             .withColumn("messages", F.transform("turns", message))
-            .select(F.col("conversation").alias(conversation), "perspective", "part", "messages",
+            .select(F.col("conversation").alias(conversation), "perspective", "part", "piece", "messages",
                     F.array_join(F.transform("messages", lambda m: F.concat(
                         head(m), body(m), F.lit("\n"))), "").alias("text"),
                     F.aggregate("messages", none, add_span)["spans"].alias("trained_spans")))

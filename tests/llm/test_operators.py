@@ -204,6 +204,19 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     assert perspectives.rotate_perspectives(frame.limit(0)).count() == 0
 
 
+def test_a_dialogue_with_repeated_turn_numbers_comes_in_bounded_pieces(spark):
+    # Made-up turns: many different texts under the same few numbers, or under none.
+    for conversation in (1, None):
+        turns = [(conversation, (None, 0, 1)[i % 3], ("Ann", "Bo")[i % 2], f"text {i:03}") for i in range(300)]
+        frame = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+        rows = perspectives.rotate_perspectives(frame, turns_per_part=16).collect()
+        assert max(len(r["messages"]) for r in rows) == 16
+        expected = [t[3] for t in sorted(turns, key=lambda t: (-1 if t[1] is None else t[1], *t[2:]))]
+        for speaker in ("Ann", "Bo"):
+            own = sorted((r for r in rows if r["perspective"] == speaker), key=lambda r: (r["part"], r["piece"]))
+            assert [m["content"] for r in own for m in r["messages"]] == expected
+
+
 def test_fingerprint_equals_its_definition(texts):
     for text in [*list(texts.values())[:40], "", "One", "A b\tC", "É x y z É"]:
         words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
