@@ -2,7 +2,8 @@
 
 The index knows at which places of which template a licence word stands. The rarest words of each
 template, by their document frequency in the corpus, are looked up in a document. Where they agree
-on one relative position, the template's mandatory key phrases are checked word by word.
+on one relative position, the template's mandatory key phrases are checked word by word. A template
+with a gap for a name is looked up in parts, which must follow each other.
 """
 
 from __future__ import annotations
@@ -18,11 +19,16 @@ from pyspark.sql import functions as F
 from pitwall.llm.words import ALNUM, Words, text_blocks, word_hashes
 
 
+GAP = "*"
+GAP_WORDS = 32
+
+
 @dataclass(frozen=True)
 class Template:
     """Lower-case words of a notice. Every key phrase must stand at its place in it.
 
-    A ``phrase`` counts by itself, wherever its words stand together.
+    A ``GAP`` between words stands for a name of up to ``GAP_WORDS`` words. A ``phrase`` counts by itself,
+    wherever its words stand together.
     """
 
     label: str
@@ -42,7 +48,7 @@ PHRASES = (
 NOTICES = (
     Template("Apache-2.0", "licensed under the apache license version 2 0",
              ("apache license version 2 0",)),
-    Template("BSD-3-Clause", "neither the name of the copyright holder nor the names of its contributors "
+    Template("BSD-3-Clause", "neither the name of * nor the names of its contributors "
              "may be used to endorse or promote products", ("neither the name of", "endorse or promote")),
     Template("BSD-2-Clause", "redistribution and use in source and binary forms with or without "
              "modification are permitted provided that the following conditions are met",
@@ -54,13 +60,15 @@ NOTICES = (
              ("gnu general public license version 2",)),
     Template("GPL-3.0", "licensed under the gnu general public license version 3",
              ("gnu general public license version 3",)),
-    Template("LGPL-3.0", "licensed under the gnu lesser general public license version 3",
-             ("gnu lesser general public license",)),
+    *(Template(label, f"licensed under the gnu lesser general public license {version}",
+               ("gnu lesser general public license", version.removeprefix("lgpl ").removeprefix("version ")))
+      for label, number in (("LGPL-2.1", "2 1"), ("LGPL-3.0", "3"))
+      for version in (f"version {number}", f"v{number}", f"lgpl version {number}", f"lgpl v{number}")),
     Template("MIT", "released under the mit license", ("mit license",)),
     Template("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this "
              "software and associated documentation files", ("permission is hereby granted",)),
     Template("MPL-2.0", "subject to the terms of the mozilla public license v 2 0",
-             ("mozilla public license",)),
+             ("mozilla public license", "2 0")),
     Template("Unlicense", "this is free and unencumbered software released into the public domain",
              ("free and unencumbered software",)),
 )
@@ -72,25 +80,36 @@ def _ascii_lower(texts: pa.Array) -> pa.Array:
     return pc.ascii_lower(pc.fill_null(texts, ""))
 
 
+def _place(words: list[str], key: list[str]) -> int | None:
+    """Where a key phrase stands among the words of a template's part."""
+    return next((i for i in range(len(words) - len(key) + 1) if words[i:i + len(key)] == key), None)
+
+
 class TemplateIndex:
-    """Postings of the rarest words of each template: word -> (template, place in it)."""
+    """Postings of the rarest words of each template's parts: word -> (part, place in it)."""
 
     def __init__(self, templates: tuple[Template, ...], frequency: dict[str, int]):
         self.templates = templates
-        self.words = [t.text.split() for t in templates]
+        self.parts = [[part.split() for part in t.text.split(GAP)] for t in templates]
+        self.words = [words for parts in self.parts for words in parts]
         self.hashes = [word_hashes(w) for w in self.words]
+        owners = [t for t, parts in zip(templates, self.parts) for _ in parts]
+        self.least = [1 if t.phrase else LEAST_SHARE for t in owners]
+        self.keys_at = [[(at, at + len(key)) for key in map(str.split, t.keys)
+                         if (at := _place(words, key)) is not None] for t, words in zip(owners, self.words)]
         postings, self.needed = [], []
-        for t, words in enumerate(self.words):
+        for p, words in enumerate(self.words):
             once = [w for w in dict.fromkeys(words) if words.count(w) == 1] or words[:1]
             rare = sorted(once, key=lambda w: frequency.get(w, 0))
-            rare = rare[:1 if templates[t].phrase else RARE_WORDS]
-            postings += [(w, t, words.index(w)) for w in rare]
+            # One word is enough to find what must match as a whole.
+            rare = rare[:1 if self.least[p] == 1 or (0, len(words)) in self.keys_at[p] else RARE_WORDS]
+            postings += [(w, p, words.index(w)) for w in rare]
             # One of a notice's rare words may be missing or misspelt.
             self.needed.append(max(1, len(rare) - 1))
         keys = word_hashes([w for w, _, _ in postings])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.posted = np.array([(t, p) for _, t, p in postings])[order]
+        self.posted = np.array([(p, at) for _, p, at in postings])[order]
 
     def search(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[tuple]]:
         """The words, and (text, template, first word, share of equal words) of every match."""
@@ -100,29 +119,49 @@ class TemplateIndex:
         at = np.flatnonzero(high > low)
         n = (high - low)[at]
         posting = np.arange(n.sum()) + np.repeat(low[at] - np.cumsum(n) + n, n)
-        template, place = self.posted[posting].T
+        part, place = self.posted[posting].T
         start = np.repeat(at, n) - place
         text = np.searchsorted(words.first, np.repeat(at, n), side="right") - 1
-        # Words that agree on where the template starts.
-        agreed, votes = np.unique(np.column_stack((text, template, start)), axis=0, return_counts=True)
-        matches = []
-        for t in range(len(self.templates)):
-            mine = agreed[(agreed[:, 1] == t) & (votes >= self.needed[t])]
-            length = len(self.hashes[t])
-            there = mine[:, 2][:, None] + np.arange(length)
-            inside = (there >= words.first[mine[:, 0]][:, None]) & (
-                there < words.first[mine[:, 0] + 1][:, None])
-            same = inside & (hashes[np.where(inside, there, 0)] == self.hashes[t])
-            share = same.mean(axis=1)
-            good = share >= (1 if self.templates[t].phrase else LEAST_SHARE)
-            for key in self.templates[t].keys:
-                key = key.split()
-                begin = next(i for i in range(length) if self.words[t][i:i + len(key)] == key)
-                good &= same[:, begin:begin + len(key)].all(axis=1)
-            matches += [(int(d), t, int(s - words.first[d]), float(x))
-                        for (d, _, s), x in zip(mine[good], share[good])]
+        # Words that agree on where the part starts.
+        agreed, votes = np.unique(np.column_stack((text, part, start)), axis=0, return_counts=True)
+        matches, p = [], 0
+        for t, parts in enumerate(self.parts):
+            text, start, equal = self._part(p, agreed, votes, words, hashes)
+            end = start + len(parts[0])
+            for q in range(p + 1, p + len(parts)):
+                next_text, next_start, next_equal = self._part(q, agreed, votes, words, hashes)
+                if not len(next_start):
+                    text = text[:0]
+                    break
+                # The nearest match of the next part behind each one so far.
+                after = np.searchsorted(next_start, end)
+                near = np.minimum(after, len(next_start) - 1)
+                good = ((after < len(next_start)) & (next_text[near] == text)
+                        & (next_start[near] - end <= GAP_WORDS))
+                text, start, near = text[good], start[good], near[good]
+                equal = equal[good] + next_equal[near]
+                end = next_start[near] + len(self.words[q])
+            p += len(parts)
+            length = sum(map(len, parts))
+            matches += [(int(d), t, int(s - words.first[d]), float(x / length))
+                        for d, s, x in zip(text, start, equal)]
         return words, words.counts, sorted(matches)
 
+    def _part(self, p: int, agreed: np.ndarray, votes: np.ndarray, words: Words, hashes: np.ndarray):
+        """(text, first word, number of equal words) where a part of a template matches, in order."""
+        mine = agreed[(agreed[:, 1] == p) & (votes >= self.needed[p])]
+        text, start = mine[:, 0], mine[:, 2]
+        length = len(self.hashes[p])
+        there = start[:, None] + np.arange(length)
+        inside = (there >= words.first[text][:, None]) & (there < words.first[text + 1][:, None])
+        same = inside & (hashes[np.where(inside, there, 0)] == self.hashes[p])
+        equal = same.sum(axis=1)
+        good = equal / length >= self.least[p]
+        for begin, end in self.keys_at[p]:
+            good &= same[:, begin:end].all(axis=1)
+        order = np.argsort(start[good], kind="stable")
+        return text[good][order], start[good][order], equal[good][order]
+
 
 def word_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     """In how many documents each word of a small vocabulary stands."""
@@ -155,7 +194,7 @@ def license_matches(docs: DataFrame, templates: tuple[Template, ...] = PHRASES +
     text has no words and no matches; repeated rows are returned as often as they occur, other
     columns are ignored, and an empty table gives no rows.
     """
-    vocabulary = sorted({w for t in templates for w in t.text.split()})
+    vocabulary = sorted({w for t in templates for w in t.text.replace(GAP, " ").split()})
     index = TemplateIndex(templates, word_frequencies(docs, vocabulary))
     kind = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("word", pa.int64()),
                       ("share", pa.float64())])

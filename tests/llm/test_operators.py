@@ -100,6 +100,22 @@ def test_license_notices_need_their_key_phrases(spark):
                      4: set(), 5: set()}
 
 
+def test_license_notices_with_names_and_versions(spark):
+    bsd = "Neither the name of {} nor the names of its contributors may be used to endorse or promote products"
+    lesser = "Licensed under the GNU Lesser General Public License"
+    mozilla = "This file is subject to the terms of the Mozilla Public License,"
+    expected = [(bsd.format("Google Inc."), {"BSD-3-Clause"}), (bsd.format("the copyright holder"), {"BSD-3-Clause"}),
+                (bsd.format("the University of Upper Lower Town, its schools"), {"BSD-3-Clause"}),
+                (bsd.format("word " * 40), set()), ("Neither the name of Ann", set()),
+                (f"{lesser} version 2.1", {"LGPL-2.1"}), (f"{lesser}, version 3", {"LGPL-3.0"}),
+                (f"{lesser} v3 or later", {"LGPL-3.0"}), (f"{lesser} (LGPL), version 3.", {"LGPL-3.0"}),
+                (f"{lesser} v2.1", {"LGPL-2.1"}), (f"{mozilla} v. 2.0.", {"MPL-2.0"}),
+                (f"{mozilla} version 2.0.", {"MPL-2.0"}), (f"{mozilla} v. 1.1.", set())]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(expected)], "doc_id int, text string")
+    found = {r["doc_id"]: {m["label"] for m in r["matches"]} for r in licenses.license_matches(docs).collect()}
+    assert found == {i: labels for i, (_, labels) in enumerate(expected)}
+
+
 def test_packed_pieces_restore_every_document(docs, texts):
     pieces = packing.pack_documents(docs, VOCABULARY).collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
