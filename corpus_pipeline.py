@@ -13,7 +13,7 @@ from pitwall.session import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language."""
+    """Drop documents without letters, and name the language of those that have no label."""
     return languages.with_known_language(docs, languages.fit_language_model(docs))
 
 

@@ -42,6 +42,10 @@ def _read(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(pc.fill_null(texts, "")), LETTERS)
 
 
+def _has_letters(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}")
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Table rows of each word's affixes and of the word (one row each), those of all n-grams, and
     where each word's n-grams begin. A word's first n-gram starts at the mark before it."""
@@ -181,7 +185,7 @@ class LanguageModel:
         for y in range(size):
             shares[:, y] = np.bincount(words.owner(), belief[:, y] * letters, len(texts))
         shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-9)
-        known = pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}").to_numpy(False)
+        known = _has_letters(texts).to_numpy(False)
         best = shares.argmax(axis=1)
         return ([self.languages[y] if ok else UNKNOWN for y, ok in zip(best, known)],
                 np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0))
@@ -230,14 +234,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text is in no language; all columns stay as they are."""
+    """``docs`` without the rows whose text has no letters, and with missing languages filled in.
+
+    Where ``lang`` is null, it becomes the language that the model finds; it stays null if the model
+    has no languages. All other values stay as they are, and no text with letters is dropped.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
             for part in text_blocks(batch, "text"):
-                names, _ = shared.value.label(part["text"])
-                yield part.filter(pa.array([x != UNKNOWN for x in names], pa.bool_()))
+                part = part.filter(_has_letters(part["text"]))
+                if shared.value.languages and part["lang"].null_count:
+                    names, _ = shared.value.label(part["text"])
+                    place = part.schema.get_field_index("lang")
+                    part = part.set_column(place, part.schema.field(place), pc.coalesce(
+                        part["lang"], pa.array(names, part["lang"].type)))
+                yield part
 
     return docs.mapInArrow(run, docs.schema)
 

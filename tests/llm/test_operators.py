@@ -57,6 +57,16 @@ def test_languages_of_held_out_documents(spark, docs):
     assert n > 100 and right / n > 0.95
 
 
+def test_texts_with_letters_stay_whether_or_not_languages_are_labelled(spark):
+    texts = [("en", "the cat and the dog"), ("de", "der Hund und die Katze")] * 4  # made up
+    rows = [(i, t, y) for i, (y, t) in enumerate(texts)] + [(8, "die Katze und der Hund", None), (9, "12 !?", "en")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    for frame, expected in ((docs, [y for y, _ in texts] + ["de"]),
+                            (docs.withColumn("lang", F.lit(None).cast("string")), [None] * 9)):
+        kept = languages.with_known_language(frame, languages.fit_language_model(frame)).collect()
+        assert [r["lang"] for r in sorted(kept)] == expected
+
+
 def test_toxicity_of_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
