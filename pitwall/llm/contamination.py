@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.words import ALNUM, Words, mixed, text_blocks
+from pitwall.session import checkpoint_root
 
 MASKS = ("11111", "1101011", "11010011", "101001011")
 WINDOW_WORDS = 15
@@ -122,13 +123,26 @@ class TestSet:
 
 
 def _test_sets(benchmark: DataFrame):
-    """The test set in blocks of bounded size, each small enough for the driver and every task."""
-    items = benchmark.select("item_id", "text").where("text is not null")
+    """The test set in blocks of about ``BLOCK_CHARS``, each built when the one before is done with.
+
+    Yields the items' names, how often each was delivered, the block and whether it is the last.
+    """
+    items = (benchmark.select("item_id", "text").where("text is not null")
+             .groupBy("item_id", "text").agg(F.count("*").alias("times")))
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield [r["item_id"] for r in rows], TestSet.build(range(len(rows)), [r["text"] for r in rows])
+        yield ([r["item_id"] for r in rows], np.array([r["times"] for r in rows], np.int64),
+               TestSet.build(range(len(rows)), [r["text"] for r in rows]), block == blocks - 1)
+
+
+def _finished(part: DataFrame, shared) -> DataFrame:
+    """Store what one block gives and release the block."""
+    checkpoint_root(part.sparkSession)
+    part = part.checkpoint(eager=True)
+    shared.destroy()
+    return part
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -143,14 +157,15 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark, found = docs.sparkSession, None
     key = docs.schema["doc_id"].dataType.simpleString()
     item_key = benchmark.schema["item_id"].dataType.simpleString()
-    for names, block in _test_sets(benchmark):
-        shared = spark.sparkContext.broadcast((names, block))
+    for names, times, block, last in _test_sets(benchmark):
+        shared = spark.sparkContext.broadcast((names, times, block))
 
         def search(batches, shared=shared):
-            names, tests = shared.value
+            names, times, tests = shared.value
             for batch in batches:
                 for part in text_blocks(batch, "text"):
                     hits = tests.search(part["text"])
+                    hits = {k: np.repeat(v, times[hits["item"]]) for k, v in hits.items()}
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"].take(pa.array(hits["text"])),
                          pa.array([names[i] for i in hits["item"]], ITEM_TYPES.get(item_key)),
@@ -159,6 +174,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         part = docs.select("doc_id", "text").mapInArrow(
             search, f"doc_id {key}, item_id {item_key}, word bigint, share double")
+        part = part if last else _finished(part, shared)
         found = part if found is None else found.unionByName(part)
     return found
 
@@ -168,7 +184,7 @@ ITEM_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that repeat a test item; all columns stay as they are."""
-    for _, block in _test_sets(benchmark):
+    for _, _, block, last in _test_sets(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches, shared=shared):
@@ -179,6 +195,7 @@ def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     yield part.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)
+        docs = docs if last else _finished(docs, shared)
     return docs
 
 

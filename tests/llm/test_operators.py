@@ -323,6 +323,34 @@ def test_a_large_test_set_is_searched_in_blocks(spark, monkeypatch):
     assert [r["doc_id"] for r in contamination.without_contamination(docs, tests).collect()] == [9]
 
 
+def test_blocks_of_a_test_set_are_released_and_hold_no_repeated_items(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 200)
+    held, most, built = set(), [], []
+    context, build = type(spark.sparkContext), contamination.TestSet.build
+    broadcast = context.broadcast
+
+    def counted(self, value):
+        shared = broadcast(self, value)
+        destroy = shared.destroy
+        shared.destroy = lambda *a: (held.discard(id(shared)), destroy(*a))
+        held.add(id(shared))
+        most.append(len(held))
+        return shared
+
+    monkeypatch.setattr(context, "broadcast", counted)
+    monkeypatch.setattr(contamination.TestSet, "build",
+                        lambda items, texts: built.append(len(texts)) or build(items, texts))
+    items = [(i, " ".join(f"i{i}w{j}" for j in range(16))) for i in range(6)]
+    tests = spark.createDataFrame(items + items[:1] * 20, "item_id int, text string")
+    docs = spark.createDataFrame(items[:2] + [(9, "nothing of that")], "doc_id int, text string")
+    found = contamination.contaminated_passages(docs, tests).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0)] * 21 + [(1, 1)]
+    assert len(built) > 1 and sum(built) == 6 and max(most) == 1
+    held.clear()
+    assert [r["doc_id"] for r in contamination.without_contamination(docs, tests).collect()] == [9]
+    assert max(most) == 1
+
+
 def test_exact_duplicates_equal_grouping_by_text(docs, texts):
     groups = {}
     for doc_id, text in texts.items():
