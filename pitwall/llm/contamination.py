@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from pitwall.llm.words import ALNUM, Words, mixed, text_blocks
 from pitwall.session import checkpoint_root
 
-MASKS = ("11111", "1101011", "11010011", "101001011")
+# Wherever a fifth of a window's words differ, one of these masks still fits between them.
+MASKS = ("11111", "1101011", "11010011", "101001011", "111011")
+SHORT_MASKS = ("1111", "10111", "11011", "11101")  # for items of LEAST_WORDS to SHORT_WORDS words
+LEAST_WORDS, SHORT_WORDS = 5, 6
 WINDOW_WORDS = 15
 LEAST_SHARE = 0.8
 BLOCK_CHARS = 16_000_000  # of the test set that one pass over the documents searches for
@@ -56,8 +59,12 @@ class TestSet:
     def build(cls, items: list, texts: list[str]) -> TestSet:
         words = _read(pa.array(texts, pa.string()))
         hashes, seeds = words.hashes(), []
-        for mask in MASKS:
+        lengths = np.repeat(words.counts, words.counts)
+        short = (lengths >= LEAST_WORDS) & (lengths <= SHORT_WORDS)
+        for mask in MASKS + SHORT_MASKS:
             places, values = _seeds(words, hashes, mask)
+            if mask in SHORT_MASKS:
+                places, values = places[short[places]], values[short[places]]
             order = np.argsort(values, kind="stable")
             bits = np.zeros(1 << 20, dtype=bool)
             bits[values >> np.uint64(44)] = True
@@ -84,7 +91,9 @@ class TestSet:
 
         A passage that many texts and items share has very many hits, so they come in portions.
         """
-        for mask, (bits, values, places) in zip(MASKS, self.seeds):
+        for mask, (bits, values, places) in zip(MASKS + SHORT_MASKS, self.seeds):
+            if not len(values):
+                continue
             at, seeds = _seeds(words, hashes, mask)
             maybe = bits[seeds >> np.uint64(44)]
             at, seeds = at[maybe], seeds[maybe]

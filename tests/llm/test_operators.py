@@ -302,6 +302,16 @@ def test_passages_are_found_despite_substitutions(spark):
     assert next(r for r in found if r["doc_id"] == 3)["word"] == 9
 
 
+def test_every_pattern_of_a_fifth_of_the_words_is_found():
+    for length in range(4, 17):
+        item = [f"w{i}" for i in range(length)]
+        window = min(length, contamination.WINDOW_WORDS)
+        texts = [" ".join("other" if i in changed else x for i, x in enumerate(item))
+                 for changed in itertools.combinations(range(window), window // 5)]
+        found = contamination.TestSet.build([0], [" ".join(item)]).search(pa.array(texts))
+        assert sorted(found["text"]) == (list(range(len(texts))) if length >= 5 else [])
+
+
 def test_a_passage_that_many_texts_and_items_share_is_compared_in_portions(monkeypatch):
     shared = " ".join(f"s{i}" for i in range(20))
     tests = contamination.TestSet.build(range(30), [f"{shared} item {i}" for i in range(30)])
