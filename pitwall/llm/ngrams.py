@@ -30,7 +30,7 @@ LOW_BITS = 28  # of a pair's key; the other 36 name the word that its group shar
 GROUP = ~np.uint64((1 << LOW_BITS) - 1)
 KINDS = ("words", "pairs", "endings")  # endings are pairs turned round, to count a word's neighbours
 RANGE_BYTES = 16 << 20  # of text for each range of keys
-TOKENS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 21
 SAMPLE_TEXTS = 2000  # from which the borders of the ranges are taken
 
 
@@ -45,11 +45,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, counts
 
 
-def _keys(tokens: np.ndarray) -> dict[str, np.ndarray]:
+def _keys(tokens: np.ndarray, kind: str) -> np.ndarray:
     before = np.append(END, tokens[:-1])[:len(tokens)]
     shift = np.uint64(64 - LOW_BITS)
-    return {"words": tokens, "pairs": before & GROUP | tokens >> shift,
-            "endings": tokens & GROUP | before >> shift}
+    return {"words": lambda: tokens, "pairs": lambda: before & GROUP | tokens >> shift,
+            "endings": lambda: tokens & GROUP | before >> shift}[kind]()
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -148,13 +148,12 @@ class PairModel:
 
     def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each token of whole texts was seen, and its log10 probability after the one before."""
-        keys = _keys(tokens)
         known = self.words.get(tokens)[0]
         before = self.endings.get(tokens & GROUP)[0]
         chance = np.full(len(tokens), self.spared / (self.vocabulary + 1))
         if self.kinds:
             chance += np.maximum(before - self.word_discounts[np.minimum(before, 3)], 0) / self.kinds
-        count = self.pairs.get(keys["pairs"])[0]
+        count = self.pairs.get(_keys(tokens, "pairs"))[0]
         context = np.append(END, tokens[:-1])[:len(tokens)] & GROUP
         total, *sizes = self.contexts.get(context)
         left = self.pair_discounts[1:] @ np.array(sizes)
@@ -166,8 +165,10 @@ class PairModel:
 def _counted(batches: Iterator[pa.RecordBatch], borders: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Count the keys of a task's texts; one row for each range that has some."""
     def flush(held):
-        for number, (kind, keys) in enumerate(_keys(np.concatenate(held)).items()):
-            keys, counts = np.unique(keys, return_counts=True)
+        tokens = np.concatenate(held)
+        held.clear()
+        for number, kind in enumerate(KINDS):
+            keys, counts = np.unique(_keys(tokens, kind), return_counts=True)
             ends = np.concatenate(([0], np.searchsorted(keys, borders[kind]), [len(keys)]))
             some = np.flatnonzero(np.diff(ends))
             rows = [(keys[a:b], counts[a:b]) for a, b in zip(ends[some], ends[some + 1])]
@@ -183,7 +184,6 @@ def _counted(batches: Iterator[pa.RecordBatch], borders: dict[str, np.ndarray])
             held.append(_tokens(part["text"])[0])
             if sum(map(len, held)) >= TOKENS_AT_ONCE:
                 yield from flush(held)
-                held = []
     if held:
         yield from flush(held)
 
@@ -246,7 +246,8 @@ def fit_pair_model(docs: DataFrame) -> PairModel:
     parts = -(-(size or 0) // RANGE_BYTES)
     sample = texts.where(F.rand(3) * (rows or 1) < SAMPLE_TEXTS).select(
         F.substr("text", F.lit(1), F.lit(4000)).alias("text")).limit(2 * SAMPLE_TEXTS).toArrow()
-    seen = _keys(_tokens(pa.concat_arrays(sample["text"].chunks or [pa.array([], pa.string())]))[0])
+    seen = _tokens(pa.concat_arrays(sample["text"].chunks or [pa.array([], pa.string())]))[0]
+    seen = {kind: _keys(seen, kind) for kind in KINDS}
     borders = {k: np.unique(np.quantile(np.unique(v), np.arange(1, parts) / parts, method="nearest"))
                if len(v) and parts > 1 else np.zeros(0, np.uint64) for k, v in seen.items()}
     folder = new_work_dir(docs.sparkSession, "ngrams")
