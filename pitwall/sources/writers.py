@@ -20,3 +20,9 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by=()) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
+    """Replace the partitions that ``df`` has rows for; the others stay untouched."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
