@@ -23,6 +23,7 @@ TABLE_BITS = 18  # of the table of feature weights
 AFFIX_BYTES = (2, 3, 4)
 NGRAM_BYTES = 3
 STRETCH_WORDS = 256  # words that one chain covers; longer texts have several
+STRETCH = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("language", pa.string())])
 
 
 @dataclass(frozen=True)
@@ -170,25 +171,44 @@ class LanguageModel:
                 table += how.rate * change / np.sqrt(past) * (np.abs(change) > 1e-9)
         return cls(names, weights, moves)
 
-    def label(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and the share of the text in it."""
+    def word_beliefs(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
+        """The words of the texts, with the probability of each language for each word."""
         words = _read(texts)
-        size = max(1, len(self.languages))
-        if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         whole, rest = np.divmod(words.counts, STRETCH_WORDS)
         chains = np.repeat(np.full(len(texts), STRETCH_WORDS), whole + 1)
         chains[np.cumsum(whole + 1) - 1] = rest
-        belief = marginals(_scores(self.weights, _features(words)), self.moves, chains)
+        return words, marginals(_scores(self.weights, _features(words)), self.moves, chains)
+
+    def label(self, texts: pa.Array) -> tuple[list[str], np.ndarray, pa.Array]:
+        """The language of each text, the share of the text in it, and its stretches by language."""
+        if not self.languages:
+            none = pa.ListArray.from_arrays(np.zeros(len(texts) + 1, np.int32), pa.array([], STRETCH))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), none
+        words, belief = self.word_beliefs(texts)
         letters = words.ends - words.starts
-        shares = np.zeros((len(texts), size))
-        for y in range(size):
+        shares = np.zeros((len(texts), len(self.languages)))
+        for y in range(len(self.languages)):
             shares[:, y] = np.bincount(words.owner(), belief[:, y] * letters, len(texts))
         shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-9)
         known = _has_letters(texts).to_numpy(False)
         best = shares.argmax(axis=1)
         return ([self.languages[y] if ok else UNKNOWN for y, ok in zip(best, known)],
-                np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0))
+                np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0),
+                self._stretches(words, belief.argmax(axis=1), known))
+
+    def _stretches(self, words: Words, label: np.ndarray, known: np.ndarray) -> pa.Array:
+        owner = words.owner()
+        change = np.ones(len(words), dtype=bool)
+        change[1:] = (label[1:] != label[:-1]) | (owner[1:] != owner[:-1])
+        begin = np.flatnonzero(change)
+        end = np.append(begin[1:], len(words))[:len(begin)]
+        kept = known[owner[begin]]
+        begin, end = begin[kept], end[kept]
+        text = owner[begin]
+        fields = [pa.array(begin - words.first[text]), pa.array(end - words.first[text]),
+                  pa.array(self.languages, pa.string()).take(pa.array(label[begin]))]
+        offsets = np.searchsorted(text, np.arange(len(known) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(STRETCH)))
 
 
 def fit_language_model(labelled: DataFrame, how: Training = Training()) -> LanguageModel:
@@ -212,10 +232,12 @@ def fit_language_model(labelled: DataFrame, how: Training = Training()) -> Langu
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) of each document, from its whole text alone.
+    """(doc_id, lang_pred, score, stretches) of each document, from its whole text alone.
 
-    ``score`` is the share of the text's letters in that language. Texts without letters, null ones
-    included, are ``UNKNOWN`` with score 0, as are all if the model has no languages. Repeated rows
+    ``score`` is the share of the text's letters in that language. ``stretches`` lists where the text
+    changes languages: the number of each stretch's first word (from 0) and of the one behind it, and the
+    language. Words are runs of letters. Texts without letters, null ones
+    included, are ``UNKNOWN`` with score 0 and no stretches, as are all if the model has no languages. Repeated rows
     are returned as often as they occur, other columns are ignored, an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -223,34 +245,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches):
         for batch in batches:
             for part in text_blocks(batch, "text"):
-                names, scores = shared.value.label(part["text"])
+                names, scores, stretches = shared.value.label(part["text"])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(names, pa.string()), pa.array(scores)],
-                    ["doc_id", "lang_pred", "score"])
+                    [part["doc_id"], pa.array(names, pa.string()), pa.array(scores), stretches],
+                    ["doc_id", "lang_pred", "score", "stretches"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {key}, lang_pred string, score double")
+        run, f"doc_id {key}, lang_pred string, score double, "
+             "stretches array<struct<start:bigint,end:bigint,language:string>>")
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text has no letters, and with missing languages filled in.
+    """``docs`` without the rows in which the model finds no language; ``lang`` is the one it finds.
 
-    Where ``lang`` is null, it becomes the language that the model finds; it stays null if the model
-    has no languages. All other values stay as they are, and no text with letters is dropped.
+    The model reads every text whole. Texts without letters, null and empty ones included, have no
+    language. If the model knows no languages, all texts with letters stay, with ``lang`` unchanged.
+    Repeated rows are kept as often as they occur, other columns stay as they are, and an empty table
+    gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
             for part in text_blocks(batch, "text"):
-                part = part.filter(_has_letters(part["text"]))
-                if shared.value.languages and part["lang"].null_count:
-                    names, _ = shared.value.label(part["text"])
-                    place = part.schema.get_field_index("lang")
-                    part = part.set_column(place, part.schema.field(place), pc.coalesce(
-                        part["lang"], pa.array(names, part["lang"].type)))
-                yield part
+                if not shared.value.languages:
+                    yield part.filter(_has_letters(part["text"]))
+                    continue
+                names = pa.array(shared.value.label(part["text"])[0], pa.string())
+                place = part.schema.get_field_index("lang")
+                field = part.schema.field(place)
+                yield part.set_column(place, field, names.cast(field.type)).filter(pc.not_equal(names, UNKNOWN))
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -266,4 +291,4 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     model = fit_language_model(docs.where(~held_out(4, 2)))
     return identify_languages(docs, model).select("doc_id", held_out(4, 2).alias("held_out"),
-                                                  "lang_pred", "score")
+                                                  "lang_pred", "score", "stretches")

@@ -1,9 +1,10 @@
 """Licence notices in documents, found through a positional index of rare words.
 
-The index knows at which places of which template a licence word stands. The rarest words of each
-template, by their document frequency in the corpus, are looked up in a document. Where they agree
-on one relative position, the template's mandatory key phrases are checked word by word. A template
-with a gap for a name is looked up in parts, which must follow each other.
+The index knows at which places of which template a licence word stands. Of the licence words that a
+document has, those with the highest inverse document frequency are looked up: for each template that
+could be in it, one more than may be out of place. Each place that they point to is compared word by
+word, and the template's mandatory key phrases must stand there. A template with a gap for a name is
+looked up in parts, which must follow each other.
 """
 
 from __future__ import annotations
@@ -72,7 +73,6 @@ NOTICES = (
     Template("Unlicense", "this is free and unencumbered software released into the public domain",
              ("free and unencumbered software",)),
 )
-RARE_WORDS = 3  # of each notice; all that it has if fewer
 LEAST_SHARE = 0.8
 
 
@@ -86,7 +86,7 @@ def _place(words: list[str], key: list[str]) -> int | None:
 
 
 class TemplateIndex:
-    """Postings of the rarest words of each template's parts: word -> (part, place in it)."""
+    """Postings of all words of the templates' parts: word -> (part, place in it)."""
 
     def __init__(self, templates: tuple[Template, ...], frequency: dict[str, int]):
         self.templates = templates
@@ -97,39 +97,66 @@ class TemplateIndex:
         self.least = [1 if t.phrase else LEAST_SHARE for t in owners]
         self.keys_at = [[(at, at + len(key)) for key in map(str.split, t.keys)
                          if (at := _place(words, key)) is not None] for t, words in zip(owners, self.words)]
-        postings, self.needed = [], []
-        for p, words in enumerate(self.words):
-            once = [w for w in dict.fromkeys(words) if words.count(w) == 1] or words[:1]
-            rare = sorted(once, key=lambda w: frequency.get(w, 0))
-            # One word is enough to find what must match as a whole.
-            rare = rare[:1 if self.least[p] == 1 or (0, len(words)) in self.keys_at[p] else RARE_WORDS]
-            postings += [(w, p, words.index(w)) for w in rare]
-            # One of a notice's rare words may be missing or misspelt.
-            self.needed.append(max(1, len(rare) - 1))
-        keys = word_hashes([w for w, _, _ in postings])
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.posted = np.array([(p, at) for _, p, at in postings])[order]
+        # Licence words, the rarest of the corpus first.
+        self.vocabulary = sorted({w for words in self.words for w in words}, key=lambda w: (frequency.get(w, 0), w))
+        keys = word_hashes(self.vocabulary)
+        self.rank = np.argsort(keys, kind="stable")
+        self.keys = keys[self.rank]
+        self.own = [np.array(sorted({self.vocabulary.index(w) for w in words})) for words in self.words]
+        self.places = [{r: np.flatnonzero([w == self.vocabulary[r] for w in words]) for r in own}
+                       for words, own in zip(self.words, self.own)]
+        # Words of a part that a match may have elsewhere or not at all.
+        self.spare = [0 if (0, len(words)) in keys_at else int(len(words) * (1 - least) + 1e-9)
+                      for words, keys_at, least in zip(self.words, self.keys_at, self.least)]
+
+    def _chosen(self, words: Words, hashes: np.ndarray):
+        """For each part: the texts that could hold it, and which of its words to look up in each.
+
+        Also the licence words of all texts: their places and ranks by rarity.
+        """
+        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        at = np.flatnonzero(self.keys[place] == hashes)
+        rank = self.rank[place[at]]
+        text = np.searchsorted(words.first, at, side="right") - 1
+        has = np.zeros((len(words.counts), len(self.keys)), dtype=bool)
+        has[text, rank] = True
+        chosen = []
+        for own, spare in zip(self.own, self.spare):
+            texts = np.flatnonzero(has[:, own].sum(axis=1) >= len(own) - spare)
+            held = has[np.ix_(texts, own)]
+            chosen.append((texts, held & (held.cumsum(axis=1) <= spare + 1)))
+        return at, rank, text, chosen
+
+    def looked_up(self, texts: pa.Array) -> list[set[str]]:
+        """The words by which each text is looked up."""
+        words = Words(texts, ALNUM)
+        found = [set() for _ in range(len(texts))]
+        for own, (held_by, chosen) in zip(self.own, self._chosen(words, words.hashes())[3]):
+            for t, row in zip(held_by, chosen):
+                found[t] |= {self.vocabulary[r] for r in own[row]}
+        return found
 
     def search(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[tuple]]:
         """The words, and (text, template, first word, share of equal words) of every match."""
         words = Words(texts, ALNUM)
         hashes = words.hashes()
-        low, high = (np.searchsorted(self.keys, hashes, side=s) for s in ("left", "right"))
-        at = np.flatnonzero(high > low)
-        n = (high - low)[at]
-        posting = np.arange(n.sum()) + np.repeat(low[at] - np.cumsum(n) + n, n)
-        part, place = self.posted[posting].T
-        start = np.repeat(at, n) - place
-        text = np.searchsorted(words.first, np.repeat(at, n), side="right") - 1
-        # Words that agree on where the part starts.
-        agreed, votes = np.unique(np.column_stack((text, part, start)), axis=0, return_counts=True)
+        at, rank, text, chosen = self._chosen(words, hashes)
+        starts = []
+        for own, places, (held_by, picked) in zip(self.own, self.places, chosen):
+            found = [np.zeros((0, 2), dtype=np.int64)]
+            if len(held_by):
+                inside = np.isin(text, held_by)
+                row = np.searchsorted(held_by, text[inside])
+                for column, r in enumerate(own):
+                    mine = (rank[inside] == r) & picked[row, column]
+                    found += [np.column_stack((text[inside][mine], at[inside][mine] - place)) for place in places[r]]
+            starts.append(np.unique(np.concatenate(found), axis=0))
         matches, p = [], 0
         for t, parts in enumerate(self.parts):
-            text, start, equal = self._part(p, agreed, votes, words, hashes)
+            text, start, equal = self._part(p, starts[p], words, hashes)
             end = start + len(parts[0])
             for q in range(p + 1, p + len(parts)):
-                next_text, next_start, next_equal = self._part(q, agreed, votes, words, hashes)
+                next_text, next_start, next_equal = self._part(q, starts[q], words, hashes)
                 if not len(next_start):
                     text = text[:0]
                     break
@@ -143,14 +170,13 @@ class TemplateIndex:
                 end = next_start[near] + len(self.words[q])
             p += len(parts)
             length = sum(map(len, parts))
-            matches += [(int(d), t, int(s - words.first[d]), float(x / length))
+            matches += [(int(d), t, max(0, int(s - words.first[d])), float(x / length))
                         for d, s, x in zip(text, start, equal)]
         return words, words.counts, sorted(matches)
 
-    def _part(self, p: int, agreed: np.ndarray, votes: np.ndarray, words: Words, hashes: np.ndarray):
+    def _part(self, p: int, starts: np.ndarray, words: Words, hashes: np.ndarray):
         """(text, first word, number of equal words) where a part of a template matches, in order."""
-        mine = agreed[(agreed[:, 1] == p) & (votes >= self.needed[p])]
-        text, start = mine[:, 0], mine[:, 2]
+        text, start = starts.T
         length = len(self.hashes[p])
         there = start[:, None] + np.arange(length)
         inside = (there >= words.first[text][:, None]) & (there < words.first[text + 1][:, None])

@@ -50,21 +50,24 @@ class WordIds(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
+        self.words: dict[str, bytes] = {}  # by normalized word
         self.normal, self.model = tokenizer.normalizer.normalize_str, tokenizer.model
 
     def __missing__(self, run: str) -> bytes:
         normal = run if run.isascii() and run.islower() else self.normal(run)
-        words = self.WORDS.findall(normal)
-        if words == [run]:
-            letters = run.encode().decode("latin-1").translate(self.LETTERS)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
-        elif words == [normal]:
-            ids = self[normal]
-        else:
-            ids = b"".join([self[w] for w in words])
+        ids = b"".join([self.words.get(w) or self._word(w) for w in self.WORDS.findall(normal)])
         self[run] = ids
         return ids
 
+    def _word(self, word: str) -> bytes:
+        letters = word.encode().decode("latin-1").translate(self.LETTERS)
+        self.words[word] = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
+        return self.words[word]
+
+    def clear(self) -> None:
+        super().clear()
+        self.words.clear()
+
 
 class CachedTokenizer:
     """A lower-casing byte-level word BPE, with ids as packed little-endian unsigned 32-bit integers.
@@ -98,6 +101,7 @@ class Packer:
         self.limits, self.pool = limits, pool
         self.full = limits.vector()
         self.sequence = first_id
+        self.open_tokens = 0
         self.examples: list[tuple] = []  # key, ids, first id, end id, prompt length
         self.pieces: list[tuple] = []  # key, start, ids, all ids of the document, sequence, offset
 
@@ -111,8 +115,9 @@ class Packer:
             start += whole
         if start < len(ids):
             self.examples.append((key, ids, start, len(ids), prompt))
-            if len(self.examples) >= self.pool:
-                self._pack(self.pool // 4)
+            self.open_tokens += len(ids) - start
+            if len(self.examples) >= self.pool and self.open_tokens >= 4 * self.limits.tokens:
+                self._pack(self.pool // 4, self.limits.tokens)
 
     def _place(self, key, ids, start, end, offset) -> None:
         self.pieces.append((key, start, ids[start:end].tobytes(), len(ids), self.sequence, offset))
@@ -121,13 +126,13 @@ class Packer:
     def _demand(start: int, end: int, prompt: int) -> tuple[int, int, int]:
         return end - start, 1, max(0, end - max(start, prompt))
 
-    def _pack(self, leave: int) -> None:
-        """Fill sequences until at most ``leave`` examples are open."""
+    def _pack(self, leave: int, least: int = 1) -> None:
+        """Fill sequences until at most ``leave`` examples or less than ``least`` ids are open."""
         demands = np.array([self._demand(*x[2:]) for x in self.examples], dtype=float).reshape(-1, 3).T
         shares = demands / self.full[:, None]
         open_ = np.ones(len(self.examples), dtype=bool)
         count = len(self.examples)
-        while count > leave:
+        while count > leave and self.open_tokens >= least:
             left, offset = self.full.copy(), 0
             while count:
                 fits = (open_ & (demands[0] <= left[0]) & (demands[1] <= left[1])
@@ -144,6 +149,7 @@ class Packer:
                 key, ids, start, end, prompt = self.examples[best]
                 self._place(key, ids, start, start + taken, offset)
                 offset += taken
+                self.open_tokens -= taken
                 left -= self._demand(start, start + taken, prompt)
                 start += taken
                 if start < end:
@@ -222,7 +228,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
 def packed_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of the ids."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack_documents(docs, vocabulary).select(
+    limits = Limits(segments=Limits.tokens)  # so that the shortest documents fill sequences too
+    return pack_documents(docs, vocabulary, limits).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")
 

@@ -27,6 +27,7 @@ SHINGLE_WORDS = 4
 CELL_PRINTS = 32_768  # fingerprints that share a part of a table, on average
 BLOCK_PRINTS = 1_000_000  # a fuller part is split into blocks, and every pair of blocks compared
 PAIRS_AT_ONCE = 1 << 21
+BLOCK = ("segment", "cell", "one", "two")
 
 
 def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
@@ -112,20 +113,30 @@ def link_prints(prints: np.ndarray, low: int, bits: int, radius: int,
     return found
 
 
+def _block_links(block: tuple, pieces: list[np.ndarray]) -> pa.RecordBatch:
+    own = np.unique(np.concatenate(pieces)).view(np.uint64)
+    root = link_prints(own, *SEGMENTS[block[0]])
+    linked = root != np.arange(len(own))
+    return pa.record_batch({"src": own[linked].view(np.int64), "dst": own[root[linked]].view(np.int64)})
+
+
 def _links(batches):
-    """Link the fingerprints of one partition, segment by segment."""
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    segment = table["segment"].to_numpy()
-    prints = table["fingerprint"].to_numpy().view(np.uint64)
-    for i, (low, bits, radius) in enumerate(SEGMENTS):
-        own = np.unique(prints[segment == i])
-        root = link_prints(own, low, bits, radius)
-        linked = root != np.arange(len(own))
-        yield pa.record_batch({"src": own[linked].view(np.int64),
-                               "dst": own[root[linked]].view(np.int64)})
+    """Link the fingerprints of one partition, which come block by block; only one block is held."""
+    block, pieces = None, []
+    for batch in batches:
+        keys = np.column_stack([batch[c].to_numpy() for c in BLOCK])
+        prints = batch["fingerprint"].to_numpy()
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for begin, end in zip([0, *cuts], [*cuts, len(keys)]):
+            if begin == end:
+                continue
+            if (key := tuple(keys[begin].tolist())) != block:
+                if pieces:
+                    yield _block_links(block, pieces)
+                block, pieces = key, []
+            pieces.append(prints[begin:end])
+    if pieces:
+        yield _block_links(block, pieces)
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
@@ -147,8 +158,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
             .select("segment", "fingerprint", "cell", F.least(block, "other").alias("one"),
                     F.greatest(block, "other").alias("two"))
-            .repartition("segment", "cell", "one", "two")
-            .select("segment", "fingerprint")
+            .repartition(*BLOCK).sortWithinPartitions(*BLOCK)
             .mapInArrow(_links, "src bigint, dst bigint"))
 
 

@@ -1,14 +1,14 @@
 """Toxicity scores from weak supervision.
 
-Many weak voters look for insults: a short lexicon, a pattern, and word stems that are frequent in
-toxic documents and rare elsewhere. A generative label model estimates how accurate each voter is and
-how far voters repeat each other, and turns their votes into a probability. A sparse linear classifier
-over word stems learns from those probabilities and scores every document.
+Many weak voters look for insults: a lexicon and a pattern for each of four languages, and word stems
+that are frequent in toxic documents and rare elsewhere. A generative label model estimates how accurate
+each voter is and how much it depends on another one, and turns their votes into a probability. A sparse
+linear classifier over word stems learns from those probabilities and scores every document.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,22 @@ from pyspark.sql import functions as F
 from pitwall.llm.languages import held_out
 from pitwall.llm.words import LETTERS, Words, text_blocks
 
-# Common English insults.
-INSULTS = ("idiot", "moron", "loser", "stupid", "worthless", "pathetic", "disgusting", "scum", "trash",
-           "clown", "dumb", "imbecile", "jerk", "garbage", "filth")
-ADDRESSED = r"(?i)\byou(?:'re| are)?\s+(?:an?\s+|such\s+an?\s+)?(?:" + "|".join(INSULTS) + r")\b"
+# Common insults, and how a sentence turns them on somebody.
+LEXICONS = {
+    "en": (("idiot", "moron", "loser", "stupid", "worthless", "pathetic", "disgusting", "scum", "trash",
+            "clown", "dumb", "imbecile", "jerk", "garbage", "filth"), r"you(?:'re| are)?(?: such)?(?: an?)?"),
+    "de": (("idiot", "trottel", "dummkopf", "versager", "widerlich", "abschaum", "erbärmlich", "wertlos",
+            "blödmann", "schwachkopf", "dreckskerl"), r"du(?: bist)?(?: so)?(?: eine?)?"),
+    "fr": (("idiot", "idiote", "imbécile", "crétin", "abruti", "minable", "ordure", "dégoûtant", "pathétique",
+            "débile", "raclure"), r"(?:tu es|vous êtes|espèce d['’e])(?: une?)?"),
+    "es": (("idiota", "imbécil", "estúpido", "estúpida", "basura", "escoria", "asqueroso", "asquerosa",
+            "patético", "inútil", "payaso"), r"(?:eres|sois)(?: un[ao]?)?"),
+}
+LEXICON_VOTERS = tuple(pattern for words, address in LEXICONS.values() for pattern in (
+    r"(?i)\b(?:" + "|".join(words) + r")\b", rf"(?i)\b{address}\s*(?:" + "|".join(words) + r")\b"))
 STEM_BYTES = (4, 5)
+CLOSE = 0.2  # correlation from which one voter is taken to depend on another
+SEVERAL = np.array([1, 2, 3, 5, 8])  # numbers of telling stems that have a weight of their own
 
 
 @dataclass(frozen=True)
@@ -36,6 +47,9 @@ class Training:
     features: int = 2000  # word stems that the classifier may use
     support: float = 0.01  # share of a label's documents that a stem must be in
     lift: float = 4.0  # times that share among the other label's documents
+    alarm_support: float = 0.02  # share of toxic documents that a telling stem must be in, and
+    alarm_lift: float = 20.0  # times its share among the others on top
+    label_rounds: int = 3  # few, as people's labels are a good first guess
     rounds: int = 2000
     sparsity: float = 1e-4
 
@@ -64,26 +78,44 @@ def _presence(words: Words, keys: np.ndarray) -> np.ndarray:
     return np.column_stack(np.divmod(np.unique(np.concatenate(pairs)), len(keys)))
 
 
+def _partners(votes: np.ndarray, belief: np.ndarray) -> np.ndarray:
+    """For each voter the one it depends on: the tree of the closest pairs among rows of one label.
+
+    A voter that is close to no earlier one depends on none, which is written as itself.
+    """
+    residual = np.where(belief[:, None] > 0.5, votes - belief @ votes / belief.sum(),
+                        votes - (1 - belief) @ votes / (1 - belief).sum())
+    scale = np.sqrt(np.maximum((residual ** 2).sum(axis=0), 1e-9))
+    closeness = np.abs(residual.T @ residual / np.outer(scale, scale))
+    partner, best = np.arange(len(scale)), np.full(len(scale), CLOSE)
+    outside = np.ones(len(scale), dtype=bool)
+    while outside.any():
+        voter = int(np.where(outside, best, -1).argmax())
+        outside[voter] = False
+        nearer = outside & (closeness[voter] > best)
+        partner[nearer], best[nearer] = voter, closeness[voter][nearer]
+    return partner
+
+
 def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 20) -> np.ndarray:
     """The probability of each row's label from its voters' 0/1 ``votes``, by expectation
     maximization from the ``given`` first guess.
 
-    Each voter has a rate of votes for either label. A voter counts for less the more its votes go
-    along with others' among rows of one label.
+    Each voter has a rate of votes for either label. Once these are known, so is which voters depend on
+    each other; they then have a rate for either vote of their partner too, so a voter that merely
+    repeats its partner adds nothing.
     """
-    def rates_of(belief):
-        return [(w @ votes + 0.5) / (w.sum() + 1) for w in (belief, 1 - belief)]
-
     belief = np.clip(given.astype(float), 0.02, 0.98)
-    residual = sum(w[:, None] * (votes - rate) for w, rate in zip((belief, 1 - belief), rates_of(belief)))
-    spread = residual.T @ residual
-    scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
-    weight = 1 / np.maximum(((spread / np.outer(scale, scale)) ** 2).sum(axis=1), 1)
-    for _ in range(rounds):
-        toxic, clean = rates_of(belief)
-        odds = np.log(belief.mean() / (1 - belief.mean())) + (
-            votes @ (weight * np.log(toxic / clean)) + (1 - votes) @ (
-                weight * np.log((1 - toxic) / (1 - clean))))
+    beside = np.zeros_like(votes)
+    for step in range(2 * rounds):
+        if step == rounds:
+            partner = _partners(votes, belief)
+            beside = np.where(partner == np.arange(len(partner)), 0, votes[:, partner])
+        odds = np.full(len(votes), np.log(belief.mean() / (1 - belief.mean())))
+        for sign, weight in ((1, belief), (-1, 1 - belief)):
+            with_it, without = ((weight @ (votes * b) + 0.5) / (weight @ b + 1) for b in (beside, 1 - beside))
+            rate = np.where(beside > 0, with_it, without)
+            odds += sign * np.log(np.where(votes > 0, rate, 1 - rate)).sum(axis=1)
         belief = np.clip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1e-6, 1 - 1e-6)
     return belief
 
@@ -95,6 +127,8 @@ class ToxicityModel:
     keys: np.ndarray
     weights: np.ndarray
     base: float
+    alarm: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))  # stems that tell of toxicity
+    several: np.ndarray = field(default_factory=lambda: np.zeros(len(SEVERAL)))
 
     @classmethod
     def fit(cls, texts: list[str], toxic: list[int], how: Training = Training()) -> ToxicityModel:
@@ -118,22 +152,24 @@ class ToxicityModel:
         has = np.zeros((len(texts), len(kept)), dtype=np.float32)
         has[row[mine], slot[column[mine]]] = 1
 
-        # Each further voter is the stem in most toxic documents that few other voters know.
+        # One insult is enough: how many telling stems a text has counts beside which ones.
         telling = (in_toxic > 8 * in_clean)[kept]
+        alarm = (in_toxic > how.alarm_support + how.alarm_lift * in_clean)[kept]
+        several = has[:, alarm].sum(axis=1)[:, None] >= SEVERAL
+        # Each further voter is the stem in most toxic documents that few other voters know.
         strong, unknown = [], truth.copy()
         for _ in range(min(how.voters, int(telling.sum()))):
             gain = np.where(telling, unknown @ has, -1)
             strong.append(int(gain.argmax()))
             telling[strong[-1]] = False
             unknown[has[:, strong[-1]] > 0] /= 4
-        lexicon = pc.match_substring_regex(table, r"(?i)\b(?:" + "|".join(INSULTS) + r")\b")
-        pattern = pc.match_substring_regex(table, ADDRESSED)
+        lexicons = [pc.match_substring_regex(table, x).to_numpy(False) for x in LEXICON_VOTERS]
         silent = has[:, strong].sum(axis=1) == 0
-        votes = np.column_stack((has[:, strong], lexicon.to_numpy(False), pattern.to_numpy(False),
-                                 silent, truth)).astype(float)  # people's labels are one more voter
-        belief = label_model(votes, truth)
+        votes = np.column_stack((has[:, strong], *lexicons, silent, truth)).astype(float)  # people's labels are one more voter
+        belief = label_model(votes, truth, how.label_rounds)
 
-        weights, base = np.zeros(len(kept), np.float32), np.float32(0)
+        has = np.column_stack((has, several.astype(np.float32)))
+        weights, base = np.zeros(has.shape[1], np.float32), np.float32(0)
         belief = belief.astype(np.float32)
         step = np.float32(4 / (1 + (has.sum(axis=1) ** 2).mean() ** 0.5))  # within the loss's curvature
         ahead, before = weights, weights
@@ -143,13 +179,17 @@ class ToxicityModel:
             after = np.sign(after) * np.maximum(np.abs(after) - step * np.float32(how.sparsity), 0)
             base -= step * error.mean()
             ahead, before = after + np.float32(i / (i + 3)) * (after - before), after
-        used = before != 0
-        return cls(keys[kept][used], before[used], float(base))
+        stems, several = before[:len(kept)], before[len(kept):]
+        used = (stems != 0) | alarm
+        return cls(keys[kept][used], stems[used], float(base), alarm[used], several)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         text, key = _presence(_read(texts), self.keys).T
         total = self.base + np.bincount(text, self.weights[key], len(texts))
+        if len(self.alarm):
+            alarms = np.bincount(text, self.alarm[key], len(texts))
+            total += (alarms[:, None] >= SEVERAL) @ self.several
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 

@@ -390,3 +390,71 @@ def test_word_hashes_depend_on_the_word_alone():
     words = Words(pa.array(["ab cd", "", "cd", "x-ab"]), ALNUM)
     assert words.counts.tolist() == [2, 0, 1, 2]
     assert words.hashes().tolist() == word_hashes(["ab", "cd", "cd", "x", "ab"]).tolist()
+
+
+def test_random_characters_get_the_tokenizers_ids():
+    rng = random.Random(8)
+    letters = "aZİıſßΣςÅéﬁǅ'’s1²½ \n!¡中̱̣́̇ͅẛK\U0001f600"  # marks that change places
+    plain = Tokenizer.from_file(VOCABULARY)
+    cached = packing.CachedTokenizer(open(VOCABULARY, encoding="utf-8").read())
+    for text in ["İ̱"] + ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(20_000)]:
+        assert np.frombuffer(cached.encode(text), "<u4").tolist() == plain.encode(
+            text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_tiny_documents_fill_their_sequences(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.repeat(
+        F.lit("a "), (F.col("id") % 6).cast("int")).alias("text")).coalesce(1)
+    sequences = packing.packed_digests(docs, VOCABULARY).groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    held, count, most = sequences.agg(F.sum("n"), F.count("*"), F.max("n")).first()
+    assert most <= 2048 and held / (count * 2048) > 0.95
+
+
+def test_stretches_show_where_a_text_changes_languages(spark, docs):
+    model = languages.fit_language_model(docs)
+    parts = {r["lang"]: " ".join(re.findall(r"[^\W\d_]+", r["text"])[:60]) for r in docs.where(
+        "lang in ('en', 'de') and length(text) > 3000").collect()}
+    mixed = spark.createDataFrame([(1, f"{parts['en']}. {parts['de']}"), (2, "12"), (3, None)], "doc_id int, text string")
+    found = {r["doc_id"]: r["stretches"] for r in languages.identify_languages(mixed, model).collect()}
+    assert found[2] == found[3] == []
+    assert found[1][0]["start"] == 0 and found[1][-1]["end"] == 120
+    assert all(a["end"] == b["start"] for a, b in zip(found[1], found[1][1:]))
+    named = [s["language"] for s in found[1] for _ in range(s["start"], s["end"])]
+    assert sum(x == y for x, y in zip(named, ["en"] * 60 + ["de"] * 60)) >= 108
+
+
+def test_the_language_stage_asks_the_model_about_every_text(spark):
+    texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 4  # made up
+    model = languages.LanguageModel.fit(*map(list, zip(*texts)))
+    rows = [(i, t, "zz") for i, (t, _) in enumerate(texts)] + [(8, "12", "en"), (9, None, "en")]
+    kept = languages.with_known_language(
+        spark.createDataFrame(rows, "doc_id int, text string, lang string"), model).collect()
+    assert [(r["doc_id"], r["lang"]) for r in sorted(kept)] == [(i, y) for i, (_, y) in enumerate(texts)]
+
+
+def test_linking_holds_one_block_of_fingerprints_at_a_time(monkeypatch):
+    rng = np.random.default_rng(4)
+    sizes, held, link = rng.integers(1, 60, 40), [], simhash.link_prints
+    monkeypatch.setattr(simhash, "link_prints", lambda p, *a: held.append(len(p)) or link(p, *a))
+    prints = np.arange(sizes.sum(), dtype=np.int64) * 977
+    table = pa.table({"segment": np.repeat(np.arange(40) // 14, sizes), "cell": np.repeat(np.arange(40), sizes),
+                      "one": np.zeros(sizes.sum(), np.int64), "two": np.zeros(sizes.sum(), np.int64),
+                      "fingerprint": prints})
+    assert len(list(simhash._links(iter(table.to_batches(max_chunksize=50))))) == 40
+    assert held == sizes.tolist()
+
+
+def test_a_texts_own_rarest_licence_words_are_looked_up():
+    notice = "redistribution and use in source and binary forms with or without modification are permitted " \
+             "provided that the following conditions are met"
+    frequency = {w: 100 - i for i, w in enumerate(dict.fromkeys(notice.split()))}  # later words are rarer
+    templates = (licenses.Template("notice", notice, ("binary forms",)), licenses.Template("x", "other words", phrase=True))
+    index = licenses.TemplateIndex(templates, frequency)
+    changed = notice.replace("met", "kept").replace("conditions", "rules")  # without its two rarest words
+    texts = [f"start {notice} end", f"a b c {changed}", "source and binary forms", "met conditions following " + changed,
+             notice.partition(" ")[2]]  # the last one lacks its first word
+    looked_up = index.looked_up(pa.array(texts))
+    assert looked_up[0] == {"met", "conditions", "following", "the", "that"}
+    assert looked_up[1] == {"following", "the", "that", "provided", "permitted"}
+    assert looked_up[2] == set() and "met" in looked_up[3]
+    assert [(text, word) for text, _, word, _ in index.search(pa.array(texts))[2]] == [(0, 1), (1, 3), (3, 3), (4, 0)]
