@@ -13,28 +13,28 @@ from pitwall.session import new_work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters, and name the language of those that have no label."""
+    """Name the language of every document, and drop those that have none, null and empty texts included."""
     return languages.with_known_language(docs, languages.fit_language_model(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, the one with the largest id; a null text counts as empty."""
     return exact.without_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of nearly equal texts."""
+    """Keep one document of each group of nearly equal texts, the one with the smallest id."""
     return simhash.without_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that repeat an item of the benchmark."""
+    """Drop documents that repeat an item of the benchmark; an empty benchmark drops none."""
     return contamination.without_contamination(
         docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into training sequences."""
+    """Tokenize what is left and pack it into training sequences; equal rows are packed each on its own."""
     return packing.packed_digests(docs)
 
 
