@@ -2,17 +2,39 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from pitwall.__main__ import available_jobs, main
+from pitwall.sources import DATASETS
+from tests.support import data_dir
 
 
 def test_list_covers_the_job_families():
     jobs = available_jobs()
     for name in ("ingest_results", "driver_standings", "lap_time_stats", "teammate_components",
                  "stream_live_positions", "podium_classifier", "full_refresh",
-                 "incremental_results_upsert", "validate_and_quarantine_results"):
+                 "incremental_results_upsert", "validate_and_quarantine_results", "stream_user_sessions",
+                 "previous_other_event", "retirement_curves"):
         assert name in jobs
 
 
+def test_race_day_adds_to_what_a_refresh_stored(spark):
+    source, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="pitwall-cli-")
+    races = spark.read.parquet(f"{source}/races.parquet")
+    last = races.orderBy("date", ascending=False).first()["raceId"]
+    for name in DATASETS:
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        day = F.col("raceId") == last if "raceId" in rows.columns else F.lit(False)
+        rows.where(~day).write.parquet(f"{root}/raw/{name}.parquet")
+        rows.where(day).write.parquet(f"{root}/day/{name}.parquet")
+    zones = ["--processed-root", f"{root}/p", "--presentation-root", f"{root}/r", "--raw-format", "parquet"]
+    assert main(["refresh", "--raw-root", f"{root}/raw", *zones]) == 0
+    for _ in range(2):
+        assert main(["race-day", "--delivery", "last", "--raw-root", f"{root}/day", *zones]) == 0
+        assert spark.read.parquet(f"{root}/p/races").count() == races.count()
+        assert spark.table("processed.lap_times").count() == spark.read.parquet(f"{source}/lap_times.parquet").count()
+
+
 def test_run_writes_the_job_rows(spark, sf001):
     out = tempfile.mkdtemp(prefix="pitwall-cli-") + "/laps_led"
     assert main(["run", "laps_led", "--source-dir", sf001, "--output", out]) == 0
