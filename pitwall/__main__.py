@@ -16,7 +16,7 @@ from pitwall.session import build_session
 
 _MODULES = ("ingest", "reports", "catalog", "refresh", "laps", "pits", "qualifying", "careers",
             "quality", "approx", "graphs", "learning", "incremental", "racecraft", "documents", "ratings",
-            "events", "survival")
+            "events", "survival", "pace", "spans", "baskets", "vectors")
 
 
 def available_jobs() -> dict:

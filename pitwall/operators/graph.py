@@ -48,6 +48,27 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     return spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def triangles(edges: DataFrame) -> DataFrame:
+    """Every three nodes of which each two are linked, once: (x, y, z) with signs xy, yz and xz.
+
+    ``edges``: (src, dst, sign), each link once in either direction; turning one round negates its sign.
+
+    Each link is directed from the node with fewer links to the one with more. No node then has more
+    outgoing links than the root of twice their number, so a hub never gathers pairs of all its neighbours.
+    """
+    both = edges.unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), (-F.col("sign")).alias("sign")))
+    degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    src_place = degree.select("src", F.struct("degree", "src").alias("src_place"))
+    dst_place = degree.select(F.col("src").alias("dst"), F.struct("degree", "src").alias("dst_place"))
+    out = cut_lineage(both.join(src_place, "src").join(dst_place, "dst").where("src_place < dst_place")
+                      .select("src", "dst", "dst_place", "sign"))
+    near, far = out.toDF("x", "y", "y_place", "xy"), out.toDF("x", "z", "z_place", "xz")
+    closing = out.drop("dst_place").toDF("y", "z", "yz")
+    return (near.join(far, "x").where("y_place < z_place").join(closing, ["y", "z"])
+            .select("x", "y", "z", "xy", "yz", "xz"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
