@@ -1,12 +1,13 @@
-"""How long cars keep running: survival curves of entries that end by retirement or otherwise."""
+"""How long cars keep running, and what ends their races."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import unique_results
 from pitwall.plans._jobs import reads
+from pitwall.sources import read_source_table
 
 
 @reads("results", "races")
@@ -40,3 +41,32 @@ n AS (SELECT a.c, a.d, a.laps, (SELECT count(*) FROM e b WHERE b.c = a.c AND b.d
 SELECT c AS constructor_id, d AS decade, laps, at_risk, retired,
        product(1 - retired / at_risk) OVER (PARTITION BY c, d ORDER BY laps) AS running FROM n
 """
+
+
+def retirement_causes(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """Retirements of each season by cause, with the cause's share of them.
+
+    Codes whose texts differ only in case or surrounding blanks are one cause. Retirements with an
+    unknown code have a null cause. They are counted by code first, so the texts join a few rows only.
+    """
+    codes = (unique_results(results).where("positionText = 'R'").join(races.select("raceId", "year"), "raceId")
+             .groupBy("year", "statusId").agg(F.count(F.lit(1)).alias("retirements")))
+    texts = status.select(F.col("statusId").cast("string"), F.lower(F.trim("status")).alias("cause"))
+    return (codes.join(texts, "statusId", "left").groupBy("year", "cause")
+            .agg(F.sum("retirements").alias("retirements"))
+            .withColumn("share", F.col("retirements") / F.sum("retirements").over(Window.partitionBy("year"))))
+
+
+def retirement_causes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retirement_causes(read_source_table(spark, source_dir, "results"),
+                             read_source_table(spark, source_dir, "races"),
+                             spark.read.parquet(f"{source_dir}/status.parquet"))
+
+
+# Reference SQL (DuckDB, over the delivered tables and the status texts).
+RETIREMENT_CAUSES_SQL = r"""
+WITH r AS (SELECT DISTINCT resultId, "year", statusId FROM results JOIN races USING (raceId) WHERE positionText = 'R')
+SELECT "year", lower(trim(status.status)) AS cause, count(*) AS retirements,
+       count(*) / sum(count(*)) OVER (PARTITION BY "year") AS share
+FROM r LEFT JOIN status ON CAST(status.statusId AS VARCHAR) = r.statusId GROUP BY 1, 2
+"""
