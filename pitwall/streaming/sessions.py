@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import new_work_dir
-from pitwall.streaming.jobs import await_end, complete_batches
+from pitwall.streaming.jobs import await_end, complete_batches, stream_parquet
 
 EVENT_COLUMNS = "event_id bigint, ts timestamp_ntz, user_id bigint"
 
@@ -67,10 +67,8 @@ def stream_user_sessions(spark: SparkSession, source_dir: str, out_root: str | N
         (events.join(visits.where("not ended").select("user_id", "session_start"), ["user_id", "session_start"])
          .write.mode("overwrite").parquet(f"{root}/open/{batch_id}"))
 
-    reader = spark.readStream.schema(EVENT_COLUMNS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    await_end(reader.parquet(source_dir).writeStream.foreachBatch(write)
+    arrivals = stream_parquet(spark, EVENT_COLUMNS, source_dir, file_glob, max_files_per_trigger)
+    await_end(arrivals.writeStream.foreachBatch(write)
               .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     done = complete_batches(spark, f"{root}/open")
     if not done:
