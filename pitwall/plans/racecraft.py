@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.dedupe import unique_laps, unique_laps_by_race
+from pitwall.operators.dedupe import deal_by_race, unique_laps, unique_laps_by_race
 from pitwall.plans._jobs import reads
 
 RACE_DRIVER = ["raceId", "driverId"]
@@ -92,10 +92,11 @@ def stint_pace_trend(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     A pit lap ends its stint. The first and last lap of a stint and laps over 1.5 times the driver's
     median of the race are left out, as are races without any recorded stop.
     """
-    laps = unique_laps_by_race(lap_times).join(pit_stops.select("raceId").distinct(), "raceId", "left_semi")
-    pits = pit_stops.select(*RACE_DRIVER, "lap").distinct()
-    rows = (laps.select(*RACE_DRIVER, "lap", "milliseconds", F.lit(0).alias("pit"))
-            .unionByName(pits.withColumn("pit", F.lit(1)), allowMissingColumns=True))
+    pits = pit_stops.select(*RACE_DRIVER, "lap", F.lit(1).alias("pit"))
+    rows = (lap_times.select(*RACE_DRIVER, "lap", "milliseconds", F.lit(0).alias("pit"))
+            .unionByName(pits, allowMissingColumns=True))
+    rows = (deal_by_race(rows, largest=lap_times).dropDuplicates([*RACE_DRIVER, "lap", "pit"])
+            .join(pit_stops.select("raceId").distinct(), "raceId", "left_semi"))
     earlier = (Window.partitionBy(*RACE_DRIVER).orderBy("lap")
                .rangeBetween(Window.unboundedPreceding, -1))
     stints = (rows.withColumn("stint", (F.coalesce(F.sum("pit").over(earlier), F.lit(0)) + 1).cast("int"))
