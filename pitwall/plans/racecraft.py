@@ -16,23 +16,21 @@ def close_battles(lap_times: DataFrame, gap_ms: int = 1000, min_laps: int = 5) -
     """Runs of at least ``min_laps`` laps on which two drivers stay within ``gap_ms``.
 
     The gap is that of the total race times, which a driver has on a lap if all laps up to it are
-    timed. Total times are cut into cells of ``gap_ms``, so each driver meets only those in the same
-    cell and the next one, not the whole field.
+    timed. A window over these times finds those up to ``gap_ms`` ahead of each driver. All windows
+    stay within a race, so laps are shuffled once.
     """
     so_far = Window.partitionBy(*RACE_DRIVER).orderBy("lap")
     totals = (unique_laps_by_race(lap_times).where("lap >= 1")
               .select(*RACE_DRIVER, "lap", F.sum("milliseconds").over(so_far).alias("total"),
                       F.count("milliseconds").over(so_far).alias("timed"))
               .where("timed = lap"))
-    cell = F.floor(F.col("total") / max(gap_ms, 1))
-    ahead = totals.select("raceId", "lap", F.col("driverId").alias("leader"),
-                          F.col("total").alias("leader_total"),
-                          F.explode(F.array(cell, cell + 1)).alias("cell"))
-    behind = totals.select("raceId", "lap", F.col("driverId").alias("chaser"), "total",
-                           cell.alias("cell"))
-    gap = F.col("total") - F.col("leader_total")
-    close = (ahead.join(behind, ["raceId", "lap", "cell"])
-             .where((gap <= gap_ms) & ((gap > 0) | ((gap == 0) & (F.col("leader") < F.col("chaser")))))
+    just_ahead = Window.partitionBy("raceId", "lap").orderBy("total").rangeBetween(-gap_ms, 0)
+    gap = F.col("total") - F.col("ahead.total")
+    close = (totals.where("raceId is not null")
+             .withColumn("ahead", F.collect_list(F.struct("driverId", "total")).over(just_ahead))
+             .select("raceId", "lap", F.col("driverId").alias("chaser"), "total", F.explode("ahead").alias("ahead"))
+             .withColumn("leader", F.col("ahead.driverId"))
+             .where((gap > 0) | ((gap == 0) & (F.col("leader") < F.col("chaser"))))
              .select(F.col("raceId").alias("race_id"), F.least("leader", "chaser").alias("driver_a"),
                      F.greatest("leader", "chaser").alias("driver_b"), "lap", gap.alias("gap"),
                      F.when(gap > 0, F.col("leader")).alias("in_front")))
