@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.dedupe import unique_laps_by_race, unique_stops
+from pitwall.operators.dedupe import deal_by_race, unique_stops
 from pitwall.operators.ranking import top_k_with_ties
 from pitwall.plans._jobs import reads
 
@@ -45,14 +45,18 @@ def pit_stop_anomalies(pit_stops: DataFrame, factor: float = 2.0) -> DataFrame:
 
 @reads("pit_stops", "lap_times")
 def pit_stop_lap_loss(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
-    """Time each stop cost: the pit lap against the driver's median lap in that race."""
-    timed = unique_laps_by_race(lap_times).where(F.col("milliseconds").isNotNull())
-    median = F.median("milliseconds").over(Window.partitionBy(*RACE_DRIVER))
-    laps = timed.select(*RACE_DRIVER, "lap", F.col("milliseconds").alias("lap_ms"),
-                        median.alias("median_ms"))
-    stops = unique_stops(pit_stops).select(*RACE_DRIVER, "stop", "lap",
-                                           F.col("milliseconds").alias("stop_ms"))
-    return (stops.join(laps, RACE_DRIVER + ["lap"])
+    """Time each stop cost: the pit lap against the driver's median lap in that race.
+
+    Stops and laps are dealt by race together and meet in windows, so laps are shuffled once.
+    """
+    stops = unique_stops(pit_stops).select(*RACE_DRIVER, "lap", "stop", F.col("milliseconds").alias("stop_ms"),
+                                           F.lit(True).alias("is_stop"))
+    laps = lap_times.select(*RACE_DRIVER, "lap", F.col("milliseconds").alias("lap_ms"), F.lit(False).alias("is_stop"))
+    rows = (deal_by_race(laps.unionByName(stops, allowMissingColumns=True), largest=lap_times)
+            .dropDuplicates([*RACE_DRIVER, "lap", "stop", "is_stop"])
+            .withColumn("median_ms", F.median("lap_ms").over(Window.partitionBy(*RACE_DRIVER)))
+            .withColumn("lap_ms", F.max("lap_ms").over(Window.partitionBy(*RACE_DRIVER, "lap"))))
+    return (rows.where("is_stop and lap_ms is not null and raceId is not null and driverId is not null and lap is not null")
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "stop", "lap", "stop_ms", "lap_ms",
                     (F.col("lap_ms") - F.col("median_ms")).alias("loss_ms")))
