@@ -2,7 +2,7 @@
 
 from pitwall.sources.datasets import DATASETS, Dataset, dataset
 from pitwall.sources.readers import read_raw, read_source_table, read_processed, source_tables
-from pitwall.sources.writers import overwrite_parquet
+from pitwall.sources.writers import overwrite_parquet, overwrite_small_partitions
 
 __all__ = ["DATASETS", "Dataset", "dataset", "read_raw", "read_source_table", "read_processed",
-           "source_tables", "overwrite_parquet"]
+           "source_tables", "overwrite_parquet", "overwrite_small_partitions"]

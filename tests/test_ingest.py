@@ -6,8 +6,8 @@ import tempfile
 import pytest
 
 from pitwall.plans import ingest
-from pitwall.sources import DATASETS
-from tests.support import assert_matches_sql
+from pitwall.sources import DATASETS, overwrite_small_partitions
+from tests.support import assert_matches_sql, assert_same_rows
 
 AS_OF = "2024-03-01 12:30:00"
 
@@ -46,3 +46,22 @@ def test_real_clock_stamps_every_row_with_one_value(spark, odd_dir):
     out = ingest.ingest_circuits(spark, odd_dir, processed_root=tempfile.mkdtemp(prefix="pitwall-ingest-"))
     stamps = out.select("ingestion_date").distinct().collect()
     assert len(stamps) == 1 and stamps[0][0] is not None
+
+
+def test_race_folders_hold_one_file_and_no_side_files(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="pitwall-ingest-")
+    ingest.ingest_results(spark, odd_dir, processed_root=root, as_of=AS_OF)
+    names = os.listdir(f"{root}/results")
+    races = [n for n in names if n.startswith("race_id=")]
+    assert races and [n for n in names if n not in races and not n.startswith(".")] == ["_SUCCESS"]
+    assert all(len(os.listdir(f"{root}/results/{n}")) == 1 for n in races)
+
+
+def test_small_partitions_keep_null_keys_and_runs_across_batches(spark):
+    path = tempfile.mkdtemp(prefix="pitwall-ingest-") + "/rows"
+    rows = spark.range(25_000).selectExpr("id", "CASE WHEN id % 7 > 0 THEN id % 3 END AS key",
+                                          "timestamp_millis(id) AS at")
+    overwrite_small_partitions(rows, path, "key")
+    assert_same_rows(spark.read.parquet(path).select("id", "key", "at").collect(), rows.collect())
+    overwrite_small_partitions(rows.where("key = 1"), path, "key")
+    assert {d for d in os.listdir(path) if d.startswith("key=")} == {"key=1"}
