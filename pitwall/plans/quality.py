@@ -13,7 +13,7 @@ from pitwall.functions import clock_is_valid, full_name
 from pitwall.operators.dedupe import unique_results
 from pitwall.plans._jobs import reads
 from pitwall.session import new_work_dir
-from pitwall.sources import DATASETS, overwrite_parquet, read_source_table
+from pitwall.sources import DATASETS, overwrite_parquet, overwrite_small_partitions, read_source_table
 
 RESULT_COLUMNS = (("result_id", "resultId"), ("race_id", "raceId"), ("driver_id", "driverId"),
                   ("constructor_id", "constructorId"), ("number", "number"), ("grid", "grid"),
@@ -225,8 +225,8 @@ def validate_and_quarantine_results(spark: SparkSession, source_dir: str,
     overwrite_parquet(classified, f"{root}/checked")
     checked = spark.read.parquet(f"{root}/checked")
     valid = checked.where(F.col("status") == "valid").select(*tables["results"].columns)
-    overwrite_parquet(to_processed(valid, RESULTS, as_of), f"{root}/processed/results",
-                      RESULTS.partition_by)
+    overwrite_small_partitions(to_processed(valid, RESULTS, as_of), f"{root}/processed/results",
+                               *RESULTS.partition_by)
     overwrite_parquet(checked.where(F.col("status") == "rejected").drop("status"),
                       f"{root}/quarantine/results")
     return checked.select(F.col("resultId").alias("result_id"), "status", "reason")
