@@ -32,8 +32,11 @@ def ridge_effects(cells: DataFrame, penalty: float, precision: float = 1e-6) ->
         pull = (links.select("id", "other", F.col("n").alias("weight"))
                 .join(state.select(F.col("id").alias("other"), "direction"), "other")
                 .groupBy("id").agg(F.sum(F.col("weight") * F.col("direction")).alias("pull")))
-        step = cut_lineage(state.join(pull, "id").withColumn(
-            "image", diagonal * F.col("direction") + F.col("pull")))
+        # Not a join: Spark takes a join to be as large as both sides multiplied. Stored states keep that
+        # estimate, and joined with what is made from them, its digits would double in every round.
+        step = cut_lineage(state.unionByName(pull, allowMissingColumns=True).groupBy("id")
+                           .agg(*[F.sum(c).alias(c) for c in ("n", "effect", "residual", "direction", "pull")])
+                           .withColumn("image", diagonal * F.col("direction") + F.col("pull")))
         residual, image = F.col("residual"), F.col("image")
         error, energy, mixed, square = step.agg(
             F.sum(residual * residual / diagonal), F.sum(F.col("direction") * image),

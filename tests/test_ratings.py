@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pitwall.operators.regression import ridge_effects
 from pitwall.plans import ratings
 from pitwall.sources import read_source_table
 
@@ -54,3 +55,12 @@ def test_ratings_of_hand_made_results(spark):
     races = spark.createDataFrame([(1, 2000), (2, 2000), (3, 2001)], "raceId long, year int")
     _check(ratings.driver_car_ratings(results, races), _dense(rows, {1: 2000, 2: 2000, 3: 2001}))
     assert ratings.driver_car_ratings(results.limit(0), races).count() == 0
+
+
+def test_size_estimates_stay_short_over_many_rounds(spark):
+    # A chain of 60 ids takes a good many rounds.
+    chain = spark.range(60).selectExpr("2 * (id DIV 2) AS one", "2 * ((id + 1) DIV 2) + 1 AS two", "1L AS n",
+                                       "CAST(id % 5 AS DOUBLE) AS total")
+    effects = ridge_effects(chain, penalty=1.0)
+    size = effects._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size.bit_length() < 5_000
