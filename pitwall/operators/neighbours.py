@@ -22,7 +22,8 @@ from pitwall.operators.graph import cut_lineage
 MAX_LISTS = 4096
 TRAINING_ROWS_PER_LIST = 50
 MEASURED_ROWS = 200
-BLOCK_ROWS = 2048  # vectors that a task compares at once, on either side
+BLOCK_ROWS = 2048  # vectors that are compared with a list at once
+BLOCK_VALUES = 4_000_000  # numbers in the vectors that one task holds, on either side
 
 
 def unit_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -66,6 +67,29 @@ def _compare(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFram
     return pairs[pairs["similarity"] > -np.inf]
 
 
+def _compare_lists(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best pairs of each query with vectors of the lists that it asks for."""
+    lists = dict(list(others.groupby("list")))
+    best = [_compare(queries[:0], others, k)]
+    for start in range(0, len(queries), BLOCK_ROWS):
+        block = queries[start:start + BLOCK_ROWS]
+        row = np.repeat(np.arange(len(block)), block["lists"].map(len))
+        asked = np.concatenate(block["lists"].to_list())
+        pairs = pd.concat([_compare(block.iloc[row[asked == number]], held, k) for number, held in lists.items()]
+                          or best)
+        best.append(pairs.sort_values("similarity", ascending=False).groupby("id").head(k))
+    return pd.concat(best).astype({"id": "int64", "neighbour": "int64", "similarity": "float64"})
+
+
+def _groups_of_lists(centroids: np.ndarray, sizes: np.ndarray, rows: int) -> np.ndarray:
+    """The group of each list: lists that lie in one direction, with about ``rows`` vectors in all."""
+    direction = np.linalg.svd(centroids - centroids.mean(axis=0), full_matrices=False)[2][0]
+    order = np.argsort(centroids @ direction, kind="stable")
+    groups = np.empty(len(centroids), dtype=np.int64)
+    groups[order] = (np.cumsum(sizes[order]) - sizes[order]) // rows
+    return np.unique(groups, return_inverse=True)[1]
+
+
 def _lists_by_distance(units: pd.Series, centroids: np.ndarray) -> np.ndarray:
     """The numbers of all lists for each vector, the nearest first."""
     return np.argsort(-(np.stack(units) @ centroids.T), axis=1, kind="stable")
@@ -96,9 +120,9 @@ def _lists_to_search(listed: DataFrame, centroids: np.ndarray, k: int, recall: f
     return needed[math.ceil(recall * len(needed)) - 1] if needed else 1
 
 
-def _rows_by_list(rows: DataFrame, lists: int) -> np.ndarray:
-    counts = np.zeros(lists, dtype=np.int64)
-    for number, count in rows.groupBy("list").count().collect():
+def _rows_by(column: str, rows: DataFrame, numbers: int) -> np.ndarray:
+    counts = np.zeros(numbers, dtype=np.int64)
+    for number, count in rows.groupBy(column).count().collect():
         counts[number] = count
     return counts
 
@@ -112,24 +136,32 @@ def _neighbours_of_one_length(units: DataFrame, rows: int, k: int, recall: float
                 yield batch.assign(list=_lists_by_distance(batch["unit"], centroids)[:, 0])
 
     listed = cut_lineage(units.mapInPandas(own_list, "id bigint, unit array<double>, list int"))
-    sizes = _rows_by_list(listed, len(centroids))
+    sizes = _rows_by("list", listed, len(centroids))
     searched = _lists_to_search(listed, centroids, k, recall)
 
+    # A vector is sent once to each group of lists that it asks, not to each list.
+    block_rows = max(BLOCK_ROWS, BLOCK_VALUES // centroids.shape[1])
+    groups = _groups_of_lists(centroids, sizes, block_rows)
+
     def lists_to_ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 near = _lists_by_distance(batch["unit"], centroids)
                 # Where the nearest lists hold too few vectors, more are searched.
                 enough = 1 + (np.cumsum(sizes[near], axis=1) <= k).sum(axis=1)
-                yield batch[["id", "unit"]].assign(
-                    lists=[of_row[:max(searched, least)] for of_row, least in zip(near, enough)])
+                asked = [of_row[:max(searched, least)] for of_row, least in zip(near, enough)]
+                for group in range(groups.max() + 1):
+                    lists = [of_row[groups[of_row] == group] for of_row in asked]
+                    rows = batch[["id", "unit"]].assign(group=group, lists=lists)
+                    yield rows[[len(of_row) > 0 for of_row in lists]]
 
-    queries = (listed.mapInPandas(lists_to_ask, "id bigint, unit array<double>, lists array<int>")
-               .select("id", "unit", F.explode("lists").alias("list")))
+    queries = listed.mapInPandas(lists_to_ask, "id bigint, unit array<double>, group int, lists array<int>")
+    listed = listed.withColumn("group", F.lit(groups.tolist())[F.col("list")].cast("int"))
 
-    # Both sides of a list are cut into blocks, and each two blocks meet in one task.
-    def blocks(counts: np.ndarray):
-        return F.lit(np.maximum(1, -(-counts // BLOCK_ROWS)).tolist())[F.col("list")].cast("bigint")
+    # Both sides of a group are cut into blocks, and each two blocks meet in one task.
+    def blocks(rows: DataFrame):
+        counts = _rows_by("group", rows, groups.max() + 1)
+        return F.lit(np.maximum(1, -(-counts // block_rows)).tolist())[F.col("group")].cast("bigint")
 
     def one(count):
         return F.pmod(F.xxhash64("id"), count)
@@ -137,12 +169,12 @@ def _neighbours_of_one_length(units: DataFrame, rows: int, k: int, recall: float
     def every(count):
         return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
 
-    own_blocks, query_blocks = blocks(sizes), blocks(_rows_by_list(queries, len(centroids)))
+    own_blocks, query_blocks = blocks(listed), blocks(queries)
     own = listed.withColumn("block", one(own_blocks)).withColumn("asking", every(query_blocks))
     queries = queries.withColumn("asking", one(query_blocks)).withColumn("block", every(own_blocks))
-    key = ["list", "block", "asking"]
+    key = ["group", "block", "asking"]
     pairs = queries.groupBy(*key).cogroup(own.groupBy(*key)).applyInPandas(
-        lambda asking, held: _compare(asking, held, k), "id bigint, neighbour bigint, similarity double")
+        lambda asking, held: _compare_lists(asking, held, k), "id bigint, neighbour bigint, similarity double")
     return _best(pairs, k)
 
 

@@ -52,3 +52,16 @@ def test_blocks_copies_lengths_and_vectors_without_direction(spark, monkeypatch)
     check(of_long, range(len(long)), long[:-1] + [[1.0, 1.0, 0.0, 0.0, 0.0]], 4, 0.9)
     check([r for r in found if r["id"] >= len(long)], range(len(long), len(long) + 3), short, 4, 1.0)
     assert neighbours.nearest_neighbours(frame.limit(0), "key", "v").count() == 0
+
+
+def test_a_vector_is_sent_once_to_each_group_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 5 * 40)
+    sent = []
+    monkeypatch.setattr(neighbours, "_rows_by", lambda column, rows, numbers, count=neighbours._rows_by: (
+        sent.append((column, numbers, count(column, rows, numbers))) or sent[-1][2]))
+    vectors = np.random.default_rng(3).normal(size=(300, 5)).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "key bigint, v array<double>")
+    check(neighbours.nearest_neighbours(frame, "key", "v", 4).collect(), range(300), vectors, 4, 0.9)
+    groups = [(numbers, counts) for column, numbers, counts in sent if column == "group"]
+    assert groups[0][0] > 1 and all(counts.max() <= 300 for _, counts in groups)
