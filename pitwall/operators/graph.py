@@ -11,12 +11,13 @@ from __future__ import annotations
 import itertools
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.session import checkpoint_root
 
 LABEL_SALTS = 16
+SENT_NODES = 1_000_000  # scores of so many nodes take about 30 MB in each executor
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -124,6 +125,17 @@ def bipartite_hops(memberships: DataFrame, node: str, group: str, source) -> Dat
             return visited
 
 
+def _score_from_behind(base: DataFrame, share: DataFrame, group: str, order: str, node: str,
+                       send: bool) -> DataFrame:
+    """(node, inflow): for each node, the shares of all members behind it in its groups.
+
+    With ``send``, every task gets all shares, and the rows of ``base`` stay where they are.
+    """
+    behind = Window.partitionBy(group).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
+    return (base.join(F.broadcast(share) if send else share, node)
+            .withColumn("inflow", F.sum("share").over(behind)).groupBy(node).agg(F.sum("inflow").alias("inflow")))
+
+
 def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping: float = 0.85,
                      tol: float = 2e-7, steps: int = 5) -> DataFrame:
     """Stationary scores on the graph where, within each group, every member links to every
@@ -139,25 +151,22 @@ def ordered_pagerank(rows: DataFrame, group: str, order: str, node: str, damping
     stops when no score moves by more than ``tol`` of itself between checkpoints, which leaves each
     score within about that distance of the fixed point.
     """
-    from pyspark.sql import Window
-
     ahead = Window.partitionBy(group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    behind = Window.partitionBy(group).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
     # Rows stay hash-partitioned by group, so each round's window needs no shuffle of them.
     base = (rows.select(group, order, node).repartition(group)
             .withColumn("ahead", F.count(F.lit(1)).over(ahead))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         members = cut_lineage(base.groupBy(node).agg(F.sum("ahead").alias("out_weight")))
-        restart = (1 - damping) / max(members.count(), 1)
+        nodes = members.count()
+        restart = (1 - damping) / max(nodes, 1)
         scores = members.withColumn("score", F.lit(restart / (1 - damping)))
         while True:
             moved = scores
             for _ in range(steps):
                 share = moved.select(node, F.coalesce(F.try_divide("score", "out_weight"), F.lit(0.0))
                                      .alias("share"))
-                inflow = (base.join(share, node).withColumn("inflow", F.sum("share").over(behind))
-                          .groupBy(node).agg(F.sum("inflow").alias("inflow")))
+                inflow = _score_from_behind(base, share, group, order, node, send=nodes <= SENT_NODES)
                 moved = members.join(inflow, node, "left").select(
                     node, "out_weight", (F.coalesce("inflow", F.lit(0.0)) * damping + restart).alias("score"))
             moved = cut_lineage(moved.join(scores.select(node, F.col("score").alias("previous")), node))

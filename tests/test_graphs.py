@@ -5,6 +5,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from pitwall.operators import graph
 from pitwall.plans import graphs
 from pitwall.sources import read_source_table
 
@@ -122,3 +123,20 @@ def test_graphs_on_hand_built_results(spark):
     expected = _pagerank(rows)
     got = {r.driver_id: r.score for r in graphs.driver_beat_pagerank(df).collect()}
     assert got == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_step_of_scores_shuffles_sums_only(spark):
+    base = (spark.createDataFrame([(1, 1, 7), (1, 2, 8), (2, 1, 8)], "race long, place int, driver long")
+            .repartition("race").persist())
+    share = spark.createDataFrame([(7, 0.5), (8, 0.25)], "driver long, share double")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = graph._score_from_behind(base, share, "race", "place", "driver", send=True)
+        plan = sent._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert plan.count("Exchange hashpartitioning") == 1
+        dealt = graph._score_from_behind(base, share, "race", "place", "driver", send=False)
+        assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, dealt.collect())) == [(7, 0.25), (8, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+        base.unpersist()
