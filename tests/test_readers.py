@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import catalog, ingest
-from pitwall.sources import read_raw, read_source_table
+from pitwall.sources import read_processed, read_raw, read_source_table
 from pitwall.sources.readers import SchemaMismatch
 from tests.support import assert_same_rows
 
@@ -149,3 +149,14 @@ def test_raw_zone_round_trip_equals_parquet_deliveries(spark, odd_dir, scratch):
         assert_same_rows(from_raw[name].collect(), from_parquet[name].collect(), name)
     counts = {r.table_name: r.row_count for r in catalog.register_raw_tables(spark, f"{scratch}/raw", "raw_test").collect()}
     assert counts == {n: df.count() for n, df in from_parquet.items()}
+
+
+def test_results_are_read_without_discovery_of_partitions(spark):
+    """Spark's discovery takes a time that grows with the square of the number of races."""
+    root = tempfile.mkdtemp(prefix="pitwall-readers-")
+    rows = spark.createDataFrame([(1, 7), (2, None), (3, 2**40)], "result_id long, race_id long")
+    rows.write.partitionBy("race_id").parquet(f"{root}/race_id=5/results")  # only the last folder names the race
+    got = read_processed(spark, f"{root}/race_id=5", "results")
+    assert got._jdf.queryExecution().analyzed().collectLeaves().head().relation().location().partitionSchema().isEmpty()
+    assert sorted(map(tuple, got.select("result_id", "race_id").collect())) == [(1, 7), (2, None), (3, 2**40)]
+    assert dict(got.dtypes)["race_id"] == "bigint"
