@@ -128,6 +128,7 @@ def test_graphs_on_hand_built_results(spark):
 def test_a_step_of_scores_shuffles_sums_only(spark):
     base = (spark.createDataFrame([(1, 1, 7), (1, 2, 8), (2, 1, 8)], "race long, place int, driver long")
             .repartition("race").persist())
+    base.count()  # as stored rows, they keep their places
     share = spark.createDataFrame([(7, 0.5), (8, 0.25)], "driver long, share double")
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
